@@ -58,23 +58,23 @@ def read_trips(
     spark: SparkSession,
     root: str,
     feeds: Iterable[str] | None = None,
-    files: dict[str, list[str]] | None = None,
+    periods: dict[str, list[tuple[int, int]]] | None = None,
 ) -> DataFrame:
     """All feeds normalised and stacked.
 
-    files optionally restricts each feed to a list of source_file values; the restriction
-    is an IN filter on a column of the scan, so it is pushed down to Parquet.
+    periods optionally restricts each feed to the monthly files named for some
+    (year, month) pairs; the restriction is a filter on source_file at the scan.
     """
     names = list(feeds) if feeds is not None else list(FEEDS)
     parts = []
     for name in names:
         feed = FEEDS[name]
         raw = read_feed(spark, root, feed)
-        if files is not None:
-            wanted = files.get(name, [])
+        if periods is not None:
+            wanted = sorted({f"{y:04d}-{m:02d}" for y, m in periods.get(name, [])})
             if not wanted:
                 continue
-            raw = raw.where(F.col("source_file").isin(wanted))
+            raw = raw.where(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).isin(wanted))
         parts.append(conform(normalize_feed(raw, feed)))
     if not parts:
         return spark.createDataFrame([], TRIPS_SCHEMA)

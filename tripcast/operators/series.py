@@ -108,7 +108,7 @@ def densify(
         return observed.sparkSession.createDataFrame([], observed.select(*key_cols, ts, *empty).schema)
     sp = spine(keys, start, end, ts).select(*key_cols, ts, *empty)
     obs = observed.where((F.col(ts) >= F.lit(start)) & (F.col(ts) <= F.lit(end)))
-    obs = obs.join(F.broadcast(keys), key_cols, "left_semi").select(
+    obs = obs.join(keys, key_cols, "left_semi").select(
         *key_cols, ts, *[F.col(c).cast("double").alias(c) for c in value_cols]
     )
     both = sp.unionByName(obs)

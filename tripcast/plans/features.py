@@ -105,3 +105,20 @@ def feature_table_hour_ahead(spark: SparkSession, root: str) -> DataFrame:
         "PUBorough", "timestamp_hour", "txn_date", F.col("y").alias("num_txns_all"),
         *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS,
     )
+
+
+def zone_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features of every non-NULL pickup zone's hourly demand over the zone table's range."""
+    from tripcast.plans.reports import zone_demand
+    from tripcast.plans.workspace import cut_lineage
+    from tripcast.operators.series import densify
+
+    d = cut_lineage(zone_demand(spark, root))
+    keys = d.where(F.col("PULocationID").isNotNull()).select("PULocationID").distinct()
+    series = densify(d.select("PULocationID", "timestamp_hour", F.col("num_txns").alias("y")), keys, time_bounds(d), ["y"])
+    f = build_features(series, ["PULocationID"], context.holidays(spark, root), PER_TYPE_LAGS)
+    return f.select("PULocationID", "timestamp_hour", "txn_date", "y", *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS)
+
+
+def zone_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    return zone_features(spark, root)

@@ -9,18 +9,26 @@ to a machine-local folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be named by spark.checkpoint.dir (or set on the
+    SparkContext); the job refuses to run without one. Only a single-machine session
+    (local master), where every executor shares the local disk, gets a fresh private
+    folder when none is named, as in tests.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripcast-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
     return base
 
 
