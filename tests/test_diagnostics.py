@@ -42,8 +42,7 @@ def test_acf_and_pacf_match_direct_formulas(spark):
     d = y - y.mean()
     r = np.array([np.sum(d[k:] * d[:300 - k]) for k in range(11)]) / np.sum(d * d)
     assert np.allclose([x["acf"] for x in a], r, atol=1e-12)
-    n_rows = s.groupBy("series").count().withColumnRenamed("count", "n")
-    p = D.pacf(D.acf(s, ["series"], 10), ["series"], n_rows).orderBy("lag").collect()
+    p = D.pacf(D.acf(s, ["series"], 10), ["series"]).orderBy("lag").collect()
     for k in range(1, 11):
         m = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
         assert abs(np.linalg.solve(m, r[1:k + 1])[-1] - p[k]["pacf"]) < 1e-10

@@ -51,3 +51,8 @@ def file_period(source_file: Column) -> tuple[Column, Column]:
         F.when(y != "", y.cast("int")).alias("file_year"),
         F.when(m != "", m.cast("int")).alias("file_month"),
     )
+
+
+def file_month_key(source_file: Column) -> Column:
+    """'YYYY-MM' named in a monthly file name, '' when the name has none."""
+    return F.regexp_extract(source_file, r"(\d{4}-\d{2})", 1)

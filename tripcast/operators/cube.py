@@ -4,7 +4,7 @@ One cell per (file year, file month, feed, hour, pickup zone, drop-off zone, rid
 Trips are aggregated first and the boroughs joined afterwards: zone ids are unique in
 the lookup, so the borough is a function of the zone and joining the much smaller cube
 is equal to joining every trip. The aggregate is partial on the map side and final after
-one shuffle on the cell key; the zone lookup is a broadcast dimension of checked size.
+one shuffle on the cell key; the zone lookup is broadcast by the planner when its size is under the broadcast threshold.
 Money is summed as DECIMAL so cell sums do not depend on summation order.
 """
 
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from tripcast.functions.time import hour_bucket
 from tripcast.operators.normalize import in_period_trips
 from tripcast.schemas import CUBE_COLUMNS
-from tripcast.sources.tables import bounded_broadcast
 
 CELL_KEYS = ["timestamp_hour", "PULocationID", "DOLocationID", "ride_type", "feed"]
 MONEY = "decimal(38,6)"
 
 
 def zone_boroughs(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones.select("LocationID", "Borough"))
+    """LocationID -> Borough. The lookup is joined without a hint: the planner broadcasts
+    it when its estimated size is under spark.sql.autoBroadcastJoinThreshold and
+    otherwise shuffles, so the broadcast never grows past that bound."""
+    return zones.select("LocationID", "Borough")
 
 
 def with_boroughs(df: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 autocorrelation, augmented Dickey-Fuller test, Fourier spectrum and classical
 decomposition.
 
-Sums over time (autocorrelation products, moving averages, phase means) are Spark window
-and aggregate expressions. The steps that are sequential in nature per series (the
-Durbin-Levinson recursion, the small least-squares solves of the ADF test, the FFT) run
-in ``applyInPandas`` on one series per group: a series has one row per hour, so a group
+Moving averages and phase means of the decomposition are Spark window expressions. The
+steps that work on a whole series at once (the 201 lag products of the autocorrelation,
+the Durbin-Levinson recursion, the small least-squares solves of the ADF test, the FFT)
+run in ``applyInPandas`` on one series per group: a series has one row per hour, so a group
 is bounded by the length of the time span, never by the trip volume.
 """
 
@@ -19,32 +19,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _index(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
-    """Add t: 0-based row position of each row in its series, and n: series length."""
-    w = Window.partitionBy(*keys).orderBy(ts)
-    return df.withColumn("t", F.row_number().over(w) - 1).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+def _acf_values(y: np.ndarray, nlags: int) -> np.ndarray:
+    """r_k = sum_{t>=k} d_t d_(t-k) / sum d_t^2 with d = y - mean(y); NaN for a constant series."""
+    d = y - y.mean()
+    denom = float(d @ d)
+    if denom == 0:
+        return np.full(nlags + 1, np.nan)
+    n = len(d)
+    return np.array([float(d[k:] @ d[:n - k]) if k < n else 0.0 for k in range(nlags + 1)]) / denom
 
 
 def acf(series: DataFrame, keys: list[str], nlags: int = 200, y: str = "y", ts: str = "timestamp_hour") -> DataFrame:
     """Autocorrelation r_k for k = 0..nlags with the whole-series mean and divisor, and
-    the 95% Bartlett band 1.96 * sqrt((1 + 2 * sum_{0<j<k} r_j^2) / n)."""
-    w = Window.partitionBy(*keys).orderBy(ts)
-    d = series.withColumn("_d", F.col(y).cast("double") - F.avg(y).over(Window.partitionBy(*keys)))
-    prods = d.select(*keys, *[(F.col("_d") * F.lag("_d", k).over(w)).alias(f"p{k}") for k in range(nlags + 1)])
-    sums = prods.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"p{k}").alias(f"s{k}") for k in range(nlags + 1)])
-    long = sums.select(
-        *keys, "n",
-        F.posexplode(F.array(*[F.col(f"s{k}") for k in range(nlags + 1)])).alias("lag", "s"),
-        F.col("s0").alias("s_0"),
-    )
-    long = long.withColumn("acf", F.try_divide(F.coalesce(F.col("s"), F.lit(0.0)), F.when(F.col("s_0") != 0, F.col("s_0"))))
-    cum = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
-    sq = F.sum(F.when(F.col("lag") > 0, F.col("acf") * F.col("acf")).otherwise(0.0)).over(cum)
-    band = F.when(F.col("lag") == 0, F.when(F.col("acf").isNotNull(), F.lit(0.0))).otherwise(
-        F.lit(1.96) * F.sqrt((F.lit(1.0) + F.lit(2.0) * F.coalesce(sq, F.lit(0.0))) / F.col("n"))
-    )
-    band = F.when(F.col("acf").isNull(), F.lit(None).cast("double")).otherwise(band)
-    return long.select(*keys, F.col("lag").cast("int").alias("lag"), "acf", band.alias("band"))
+    the 95% Bartlett band 1.96 * sqrt((1 + 2 * sum_{0<j<k} r_j^2) / n).
+
+    One series per group: its lag products are summed in NumPy after Spark has gathered
+    the series (one row per hour) into one task.
+    """
+    schema = ", ".join([f"`{k}` string" for k in keys]) + ", lag int, acf double, band double, n long"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts)
+        v = pdf[y].to_numpy(dtype=float)
+        n = len(v)
+        r = _acf_values(v, nlags)
+        upto = np.concatenate([[0.0], np.cumsum(r[1:] ** 2)])  # upto[k] = sum_{0<j<=k} r_j^2
+        cum = np.concatenate([[0.0], upto[:-1]])
+        band = 1.96 * np.sqrt((1.0 + 2.0 * cum) / n)
+        band[0] = 0.0
+        band[np.isnan(r)] = np.nan
+        out = pd.DataFrame({"lag": np.arange(nlags + 1, dtype=np.int32), "acf": r, "band": band, "n": n})
+        for key in keys:
+            out[key] = pdf[key].iloc[0]
+        return out[[*keys, "lag", "acf", "band", "n"]]
+
+    out = series.select(*keys, ts, F.col(y).cast("double").alias(y)).groupBy(*keys).applyInPandas(run, schema)
+    return out.select(*keys, "lag", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ["acf", "band"]], "n")
 
 
 def _durbin_levinson(r: np.ndarray) -> np.ndarray:
@@ -67,24 +77,23 @@ def _durbin_levinson(r: np.ndarray) -> np.ndarray:
     return out
 
 
-def pacf(acf_rows: DataFrame, keys: list[str], n_rows: DataFrame) -> DataFrame:
+def pacf(acf_rows: DataFrame, keys: list[str]) -> DataFrame:
     """Yule-Walker partial autocorrelation per series from its acf rows; band 1.96/sqrt(n)."""
-    schema = ", ".join([f"`{k}` string" for k in keys]) + ", lag int, pacf double"
+    schema = ", ".join([f"`{k}` string" for k in keys]) + ", lag int, pacf double, n long"
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("lag")
         r = pdf["acf"].to_numpy(dtype=float)
         out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(len(r)))
         out["lag"] = pdf["lag"].to_numpy()
-        if np.isnan(r).any():
-            out["pacf"] = np.nan
-        else:
-            out["pacf"] = _durbin_levinson(r)
-        return out[[*keys, "lag", "pacf"]]
-
-    p = acf_rows.select(*keys, "lag", "acf").groupBy(*keys).applyInPandas(solve, schema)
-    p = p.withColumn("pacf", F.when(~F.isnan("pacf"), F.col("pacf")))
-    return p.join(n_rows, keys).select(*keys, "lag", "pacf", (F.lit(1.96) / F.sqrt(F.col("n"))).alias("band"))
+        out["pacf"] = np.nan if np.isnan(r).any() else _durbin_levinson(r)
+        out["n"] = pdf["n"].iloc[0]
+        return out[[*keys, "lag", "pacf", "n"]]
+
+    rows = acf_rows.select(*keys, "lag", F.coalesce("acf", F.lit(float("nan"))).alias("acf"), "n")
+    p = rows.groupBy(*keys).applyInPandas(solve, schema)
+    return p.select(*keys, "lag", F.when(~F.isnan("pacf"), F.col("pacf")).alias("pacf"),
+                    (F.lit(1.96) / F.sqrt(F.col("n"))).alias("band"))
 
 
 # MacKinnon (1994) response-surface coefficients for the p-value of the constant-only

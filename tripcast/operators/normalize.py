@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.fares import brand, summed_fare
-from tripcast.functions.time import file_period
+from tripcast.functions.time import file_month_key, file_period
 from tripcast.schemas import FEEDS, TRIPS_SCHEMA, Feed
 from tripcast.sources.tables import read_feed
 
@@ -91,10 +91,20 @@ def with_file_period(trips: DataFrame) -> DataFrame:
 
 
 def in_file_month(ts: str = "event_ts"):
-    """True when the event time lies in the month named by the file."""
+    """True when the event time lies in the month named by the file (needs file_year, file_month)."""
     return (F.year(ts) == F.col("file_year")) & (F.month(ts) == F.col("file_month"))
 
 
 def in_period_trips(trips: DataFrame) -> DataFrame:
-    """Trips whose event time lies in their file's month, with file_year and file_month."""
-    return with_file_period(trips).where(in_file_month())
+    """Trips whose event time lies in their file's month, with file_year and file_month.
+
+    The filter compares one formatted month of the event with one pattern match on the
+    file name, so each row pays for a single regular-expression match before the filter.
+    """
+    key = file_month_key(F.col("source_file"))
+    kept = trips.where(F.date_format("event_ts", "yyyy-MM") == key)
+    return kept.withColumn("_ym", key).select(
+        *trips.columns,
+        F.substring("_ym", 1, 4).cast("int").alias("file_year"),
+        F.substring("_ym", 6, 2).cast("int").alias("file_month"),
+    )

@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcast.operators import diagnostics as D
 from tripcast.plans import context
-from tripcast.plans.workspace import cut_lineage
 
 KEYS = ["PUBorough"]
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:
-    return cut_lineage(context.total_series(spark, root))
+    return context.Demand(spark, root).total_series
 
 
 def acf(spark: SparkSession, root: str, nlags: int = 200) -> DataFrame:
-    return D.acf(_series(spark, root), KEYS, nlags)
+    return D.acf(_series(spark, root), KEYS, nlags).drop("n")
 
 
 def pacf(spark: SparkSession, root: str, nlags: int = 200) -> DataFrame:
-    s = _series(spark, root)
-    n = s.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    return D.pacf(D.acf(s, KEYS, nlags), KEYS, n)
+    return D.pacf(D.acf(_series(spark, root), KEYS, nlags), KEYS)
 
 
 def adf_test(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,7 @@ def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _total_features(spark: SparkSession, root: str, lags, legacy: bool = False, start=None) -> DataFrame:
-    series = context.total_series(spark, root)
-    return build_features(series, ["PUBorough"], context.holidays(spark, root), lags, legacy=legacy, start=start)
+    return context.Demand(spark, root).total_features(lags, legacy=legacy, start=start)
 
 
 def calendar_features(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
@@ -40,7 +39,7 @@ def calendar_features(spark: SparkSession, root: str, legacy: bool = False) -> D
 
 def payday_flags(spark: SparkSession, root: str) -> DataFrame:
     """Pay-day flags for every date of the series range."""
-    lo, hi = time_bounds(context.wide(spark, root))
+    lo, hi = time_bounds(context.Demand(spark, root).wide)
     days = spark.range(1).select(F.explode(day_spine(F.to_date(F.lit(lo)), F.to_date(F.lit(hi)))).alias("txn_date"))
     return days.select("txn_date", *payday_columns(F.col("txn_date")))
 
@@ -85,8 +84,9 @@ def total_feature_table_columns() -> list[str]:
 
 
 def per_type_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    series = borough_type_series(context.wide(spark, root), spark)
-    f = build_features(series, ["PUBorough", "ride_type"], context.holidays(spark, root), PER_TYPE_LAGS)
+    d = context.Demand(spark, root)
+    series = borough_type_series(d.wide, spark)
+    f = build_features(series, ["PUBorough", "ride_type"], d.holidays, PER_TYPE_LAGS)
     return f.select("PUBorough", "ride_type", "timestamp_hour", "txn_date", "y", *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS)
 
 
@@ -116,7 +116,7 @@ def zone_features(spark: SparkSession, root: str) -> DataFrame:
     d = cut_lineage(zone_demand(spark, root))
     keys = d.where(F.col("PULocationID").isNotNull()).select("PULocationID").distinct()
     series = densify(d.select("PULocationID", "timestamp_hour", F.col("num_txns").alias("y")), keys, time_bounds(d), ["y"])
-    f = build_features(series, ["PULocationID"], context.holidays(spark, root), PER_TYPE_LAGS)
+    f = build_features(series, ["PULocationID"], context.Demand(spark, root).holidays, PER_TYPE_LAGS)
     return f.select("PULocationID", "timestamp_hour", "txn_date", "y", *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS)
 
 

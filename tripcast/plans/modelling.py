@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -20,7 +21,6 @@ from tripcast.operators import evaluation as E
 from tripcast.operators import forecasting as M
 from tripcast.operators.features import CALENDAR_COLUMNS, PER_TYPE_LAGS, STAT_COLUMNS, TOTAL_LAGS
 from tripcast.plans import context
-from tripcast.plans.features import total_feature_table
 from tripcast.plans.workspace import cut_lineage, job_dir
 
 KEYS = ["PUBorough"]
@@ -35,22 +35,40 @@ SPLIT_COLUMNS = ["PUBorough", "timestamp_hour", "split", "num_txns_all", *CALEND
 FORECAST_COLUMNS = ["PUBorough", "timestamp_hour", "split", "model", "y", "yhat"]
 
 
-def features(spark: SparkSession, root: str) -> DataFrame:
-    return cut_lineage(total_feature_table(spark, root))
+class Run(context.Demand):
+    """Tables of one modelling run, each computed and stored at most once."""
+
+    start, cutoff = START, CUTOFF
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return M.time_split(self.feature_table, self.start, self.cutoff).select(*SPLIT_COLUMNS)
+
+    @cached_property
+    def scaled(self) -> DataFrame:
+        """Split rows with fv (all inputs, z-scored per borough with train statistics)."""
+        return cut_lineage(M.standardize(self.split.withColumn("fv", M.feature_vector()), KEYS, N_FEATURES))
+
+    @cached_property
+    def ridge(self):
+        return ridge_model(self.scaled)
 
+    @cached_property
+    def aligned(self) -> DataFrame:
+        fc = naive_rows(self.total_series).unionByName(average_rows(self.feature_table)).unionByName(self.ridge[0])
+        return cut_lineage(E.align(fc, self.total_series, KEYS))
 
-def split_table(spark: SparkSession, root: str, start=START, cutoff=CUTOFF) -> DataFrame:
-    return M.time_split(features(spark, root), start, cutoff).select(*SPLIT_COLUMNS)
+
+def features(spark: SparkSession, root: str) -> DataFrame:
+    return Run(spark, root).feature_table
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    return split_table(spark, root)
+    return Run(spark, root).split
 
 
-def scaled(spark: SparkSession, root: str, start=START, cutoff=CUTOFF) -> DataFrame:
-    """Split rows with fv (all inputs, z-scored per borough with train statistics)."""
-    s = split_table(spark, root, start, cutoff).withColumn("fv", M.feature_vector())
-    return cut_lineage(M.standardize(s, KEYS, N_FEATURES))
+def scaled(spark: SparkSession, root: str) -> DataFrame:
+    return Run(spark, root).scaled
 
 
 def _unpack(df: DataFrame) -> DataFrame:
@@ -65,31 +83,36 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return _unpack(scaled(spark, root))
 
 
-def seasonal_naive(spark: SparkSession, root: str, period: int = 168, start=START, cutoff=CUTOFF) -> DataFrame:
-    s = M.seasonal_naive(context.total_series(spark, root), KEYS, period)
-    s = M.label_split(s, start, cutoff)
+def naive_rows(series: DataFrame, period: int = 168, start=START, cutoff=CUTOFF) -> DataFrame:
+    s = M.label_split(M.seasonal_naive(series, KEYS, period), start, cutoff)
     return s.select("PUBorough", "timestamp_hour", "split", F.lit(NAIVE.get(period, f"Naive ({period}h)")).alias("model"), "y", "yhat")
 
 
+def seasonal_naive(spark: SparkSession, root: str, period: int = 168) -> DataFrame:
+    return naive_rows(context.Demand(spark, root).total_series, period)
+
+
 def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
     return seasonal_naive(spark, root)
 
 
-def moving_average(spark: SparkSession, root: str, kind: str = "weekly", start=START, cutoff=CUTOFF,
-                   feats: DataFrame | None = None) -> DataFrame:
+def average_rows(feats: DataFrame, kind: str = "weekly", start=START, cutoff=CUTOFF) -> DataFrame:
     col, name = MOVING_AVERAGE[kind]
-    f = M.label_split(feats if feats is not None else features(spark, root), start, cutoff)
+    f = M.label_split(feats, start, cutoff)
     return f.select("PUBorough", "timestamp_hour", "split", F.lit(name).alias("model"),
                     F.col("num_txns_all").alias("y"), F.col(col).alias("yhat"))
 
 
+def moving_average(spark: SparkSession, root: str, kind: str = "weekly") -> DataFrame:
+    return average_rows(context.Demand(spark, root).feature_table, kind)
+
+
 def moving_average_forecast(spark: SparkSession, root: str) -> DataFrame:
     return moving_average(spark, root)
 
 
-def ridge(spark: SparkSession, root: str, alpha: float = 10.0, z: DataFrame | None = None):
-    """(forecast rows, coefficient table) of the per-borough ridge model."""
-    z = z if z is not None else scaled(spark, root)
+def ridge_model(z: DataFrame, alpha: float = 10.0):
+    """(forecast rows, coefficient table) of the per-borough ridge model on scaled rows."""
     coefs = cut_lineage(M.ridge_fit(z.where(F.col("split") == "train").withColumnRenamed("num_txns_all", "y"), KEYS, alpha))
     pred = M.linear_predict(z, coefs, KEYS)
     rows = pred.select("PUBorough", "timestamp_hour", "split", F.lit(RIDGE).alias("model"),
@@ -97,6 +120,10 @@ def ridge(spark: SparkSession, root: str, alpha: float = 10.0, z: DataFrame | No
     return rows, coefs
 
 
+def ridge(spark: SparkSession, root: str, alpha: float = 10.0, z: DataFrame | None = None):
+    return ridge_model(z if z is not None else scaled(spark, root), alpha)
+
+
 def ridge_forecast(spark: SparkSession, root: str, alpha: float = 10.0) -> DataFrame:
     """Ridge forecasts of every train and test hour; coefficients stored per borough."""
     rows, coefs = ridge(spark, root, alpha)
@@ -106,18 +133,9 @@ def ridge_forecast(spark: SparkSession, root: str, alpha: float = 10.0) -> DataF
     return rows
 
 
-def _actuals(spark: SparkSession, root: str) -> DataFrame:
-    return context.total_series(spark, root)
-
-
 def aligned(spark: SparkSession, root: str) -> DataFrame:
     """Naive (W-1), moving average (W1-W4) and ridge forecasts aligned with actuals."""
-    feats = features(spark, root)
-    z = cut_lineage(M.standardize(M.time_split(feats, START, CUTOFF).select(*SPLIT_COLUMNS)
-                                  .withColumn("fv", M.feature_vector()), KEYS, N_FEATURES))
-    ridge_rows, _ = ridge(spark, root, z=z)
-    fc = seasonal_naive(spark, root).unionByName(moving_average(spark, root, feats=feats)).unionByName(ridge_rows)
-    return cut_lineage(E.align(fc, _actuals(spark, root), KEYS))
+    return Run(spark, root).aligned
 
 
 def align_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +171,7 @@ def best_model_per_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def residual_mean_correction(spark: SparkSession, root: str, cutoff=CUTOFF, hours: int = 336) -> DataFrame:
-    base, _ = ridge(spark, root)
+    base, _ = Run(spark, root).ridge
     c = F.lit(cutoff).cast("timestamp_ntz")
     val = base.where((F.col("split") == "train") & (F.col("timestamp_hour") >= c - F.make_dt_interval(F.lit(0), F.lit(hours)))
                      & (F.col("timestamp_hour") < c) & F.col("yhat").isNotNull())
@@ -180,7 +198,7 @@ def score_ridge(spark: SparkSession, path: str, z: DataFrame) -> DataFrame:
 
 def model_save_and_score(spark: SparkSession, root: str, alpha: float = 10.0) -> DataFrame:
     z = scaled(spark, root)
-    _, coefs = ridge(spark, root, alpha, z=z)
+    _, coefs = ridge_model(z, alpha)
     path = job_dir(spark, "ridge_models")
     save_ridge(spark, coefs, path, alpha)
     return score_ridge(spark, path, z.where(F.col("split") == "test"))
@@ -218,11 +236,11 @@ def log_run(spark: SparkSession, board: DataFrame, log_path: str, artifacts: dic
 
 def experiment_log(spark: SparkSession, root: str, alpha: float = 10.0) -> DataFrame:
     """Run the leaderboard with a stored ridge model and append the run to the log table."""
-    z = scaled(spark, root)
-    _, coefs = ridge(spark, root, alpha, z=z)
+    run = Run(spark, root)
+    _, coefs = run.ridge
     model_path = job_dir(spark, "ridge_models")
     save_ridge(spark, coefs, model_path, alpha)
-    board = cut_lineage(leaderboard(spark, root))
+    board = cut_lineage(E.leaderboard(run.aligned, KEYS))
     log_path = job_dir(spark, "experiment_log")
     params = {"Naive (W-1)": {"period": "168"}, "Moving Average (W1-W4)": {"lags": "168,336,504,672"},
               RIDGE: {"alpha": f"{alpha:g}"}}
@@ -240,7 +258,8 @@ def rolling_origin_backtest(spark: SparkSession, root: str, origins=ORIGINS, sta
     Rows are assigned to every origin they serve (train or test) by exploding the origin
     list, so all origins and boroughs are fitted in one job keyed by (borough, origin).
     """
-    feats = features(spark, root).where(F.col("timestamp_hour") >= F.lit(start).cast("timestamp_ntz"))
+    run = Run(spark, root)
+    feats = run.feature_table.where(F.col("timestamp_hour") >= F.lit(start).cast("timestamp_ntz"))
     orig = F.array(*[F.lit(o).cast("timestamp_ntz") for o in origins])
     h = F.make_dt_interval(F.lit(0), F.lit(horizon))
     rows = feats.withColumn("origin", F.explode(orig)).where(F.col("timestamp_hour") < F.col("origin") + h)
@@ -261,7 +280,7 @@ def rolling_origin_backtest(spark: SparkSession, root: str, origins=ORIGINS, sta
     z = cut_lineage(M.standardize(split, keys, N_FEATURES))
     coefs = M.ridge_fit(z.where(F.col("split") == "train").withColumnRenamed("num_txns_all", "y"), keys, alpha)
     test = M.linear_predict(z.where(F.col("split") == "test"), coefs, keys)
-    naive = M.seasonal_naive(context.total_series(spark, root), KEYS, 168).select("PUBorough", "timestamp_hour", F.col("yhat").alias("naive"))
+    naive = M.seasonal_naive(run.total_series, KEYS, 168).select("PUBorough", "timestamp_hour", F.col("yhat").alias("naive"))
     t = test.join(naive, KEYS + ["timestamp_hour"], "left")
     long = t.select("PUBorough", "origin", F.col("num_txns_all").alias("y"), F.explode(F.array(
         F.struct(F.lit("Naive (W-1)").alias("model"), F.col("naive").alias("yhat")),
