@@ -9,11 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -304,37 +301,3 @@ def zone_baseline_leaderboard(spark: SparkSession, root: str, cutoff=CUTOFF) ->
         (F.avg(F.when(F.col("y") != 0, F.abs(e / F.col("y")))) * 100.0).alias("mape"),
         F.count_if(F.col("y") == 0).alias("n_zero_skipped"),
     )
-
-
-def _fit_per_borough(spark: SparkSession, z: DataFrame, make_estimator, model_name: str) -> DataFrame:
-    """Fit one MLlib model per borough (fits run concurrently) and predict all its rows."""
-    data = z.select("PUBorough", "timestamp_hour", "split", F.col("num_txns_all").alias("y"),
-                    array_to_vector("fv").alias("features"))
-    boroughs = [r[0] for r in data.select("PUBorough").distinct().collect()]
-
-    def fit(b: str) -> DataFrame:
-        part = data.where(F.col("PUBorough") == b)
-        model = make_estimator().fit(part.where(F.col("split") == "train"))
-        return model.transform(part).select("PUBorough", "timestamp_hour", "split", "y", F.col("prediction").alias("yhat"))
-
-    with ThreadPoolExecutor(max_workers=max(1, len(boroughs))) as pool:
-        parts = list(pool.map(fit, boroughs))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("PUBorough", "timestamp_hour", "split", F.lit(model_name).alias("model"), "y", "yhat")
-
-
-def decision_tree_forecast(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
-    z = scaled(spark, root)
-    return _fit_per_borough(spark, z, lambda: DecisionTreeRegressor(
-        labelCol="y", maxDepth=max_depth, minInstancesPerNode=1, maxBins=64, seed=42), "Decision Tree")
-
-
-def random_forest_forecast(spark: SparkSession, root: str, trees: int = 300, max_depth: int = 6) -> DataFrame:
-    z = scaled(spark, root)
-    return _fit_per_borough(spark, z, lambda: RandomForestRegressor(
-        labelCol="y", numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="all", bootstrap=True,
-        subsamplingRate=1.0, seed=42, maxBins=32), "Random Forest")
-
-
