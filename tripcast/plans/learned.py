@@ -215,6 +215,11 @@ def shap_explanations(spark: SparkSession, root: str) -> DataFrame:
     return L.shap_rows(train, KEYS, tables, FEATURE_NAMES)
 
 
+def shap_top_features(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The features with the largest mean absolute Shapley contribution per borough."""
+    return top_shap_features(shap_explanations(spark, root), top)
+
+
 def top_shap_features(phi: DataFrame, top: int = 10) -> DataFrame:
     """Features with the largest mean absolute contribution per borough."""
     m = phi.groupBy(*KEYS, "feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
@@ -319,7 +324,7 @@ def pooled_zone_forecast(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataF
                        "y", F.col("prediction").alias("yhat"))
 
 
-def hour_ahead_boosted_experiment(spark: SparkSession, root: str, rates=(0.05, 0.1, 0.2), rounds: int = 100) -> DataFrame:
+def hour_ahead_boosted_experiment(spark: SparkSession, root: str, rates=(0.1, 0.3), rounds: int = 60) -> DataFrame:
     """Boosted trees on the hour-ahead feature table: learning rate tuned on the two weeks
     before the cutoff, refitted on all training hours, scored on the test month; the
     models are stored, importances ranked and the run appended to an experiment log.

@@ -46,7 +46,7 @@ def _instant(ntz: F.Column) -> F.Column:
 
 
 def _wall_clock(instant: F.Column) -> F.Column:
-    return F.timestampadd("SECOND", F.unix_seconds(instant), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(EPOCH).cast("timestamp_ntz"))
 
 
 def hourly_cells(trips: DataFrame, keys: list[str], lateness: str, span: tuple[str, str],
