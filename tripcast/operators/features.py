@@ -47,11 +47,17 @@ def lag_columns(y: str, lags: list[int], w) -> list[Column]:
 
 
 def mean_and_std(values: list[Column]) -> tuple[Column, Column]:
-    """Mean (NULL if no value) and sample deviation (NULL if fewer than two) of the non-NULL values."""
-    arr = F.array_compact(F.array(*[v.cast("double") for v in values]))
-    n = F.size(arr)
-    mean = F.when(n > 0, F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / n)
-    ss = F.aggregate(arr, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
+    """Mean (NULL if no value) and sample deviation (NULL if fewer than two) of the non-NULL values.
+
+    Written as plain arithmetic over the few values (no lambda functions), so it stays
+    inside generated code.
+    """
+    vals = [v.cast("double") for v in values]
+    n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals[1:]), F.when(vals[0].isNotNull(), 1).otherwise(0))
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in vals[1:]), F.coalesce(vals[0], F.lit(0.0)))
+    mean = F.when(n > 0, total / n)
+    ss = sum((F.coalesce((v - mean) * (v - mean), F.lit(0.0)) for v in vals[1:]),
+             F.coalesce((vals[0] - mean) * (vals[0] - mean), F.lit(0.0)))
     std = F.when(n >= 2, F.sqrt(ss / (n - 1)))
     return mean, std
 

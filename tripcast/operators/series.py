@@ -5,9 +5,9 @@ borough and hour, and turned into gap-free hourly series. Every step handles all
 in one job; the series key is always a column, never a loop on the driver.
 
 Gap filling does not use a cross join: each series key row explodes the table's time
-range with ``sequence``, and observed values are merged in by a union and an aggregate. The series are then hash-partitioned by their key once, so the merge
-aggregate and the time-ordered windows that follow reuse that partitioning instead of
-shuffling again.
+range with ``sequence``, and observed values are merged in by a union and an aggregate. Stored series are
+hash-partitioned by their key once (``spread``), so the time-ordered windows that follow
+reuse that partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -98,8 +98,7 @@ def densify(
 ) -> DataFrame:
     """Zero-filled series: each key x each hour of the bounds, observed values or 0.
 
-    Observed rows outside the bounds or for keys not in keys are left out. The result is
-    hash-partitioned by the key columns, ready for per-series windows.
+    Observed rows outside the bounds or for keys not in keys are left out.
     """
     start, end = bounds
     key_cols = keys.columns
@@ -112,10 +111,20 @@ def densify(
         *key_cols, ts, *[F.col(c).cast("double").alias(c) for c in value_cols]
     )
     both = sp.unionByName(obs)
-    both = both.repartition(partitions, *key_cols) if partitions else both.repartition(*key_cols)
     return both.groupBy(*key_cols, ts).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in value_cols])
 
 
+def spread(series: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition series by key with an explicit partition count.
+
+    Series tables are small in bytes but the per-series windows over them are CPU work;
+    an explicit count keeps adaptive execution from merging all series into one task,
+    and the windows that follow reuse this partitioning without another exchange.
+    """
+    n = partitions or int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(n, *keys)
+
+
 def borough_total_series(wide: DataFrame, spark: SparkSession, boroughs=MODELLED_BOROUGHS) -> DataFrame:
     """(PUBorough, timestamp_hour, y): each borough's num_txns_all on every hour of the table's range."""
     keys = key_table(spark, "PUBorough", boroughs)

@@ -18,7 +18,7 @@ from tripcast.functions.time import file_period
 from tripcast.operators.cube import od_cube
 from tripcast.operators.features import TOTAL_LAGS, build_features
 from tripcast.operators.normalize import read_trips
-from tripcast.operators.series import borough_hourly, borough_total_series, borough_wide
+from tripcast.operators.series import borough_hourly, borough_total_series, borough_wide, spread
 from tripcast.plans.workspace import cut_lineage
 from tripcast.schemas import FEEDS
 from tripcast.sources.tables import read_feed, read_zones
@@ -77,7 +77,7 @@ class Demand:
 
     @cached_property
     def total_series(self) -> DataFrame:
-        return cut_lineage(borough_total_series(self.wide, self.spark))
+        return spread(cut_lineage(borough_total_series(self.wide, self.spark)), ["PUBorough"])
 
     @cached_property
     def holidays(self) -> DataFrame:

@@ -16,9 +16,9 @@ from tripcast.operators.features import (
     CALENDAR_COLUMNS, HOUR_AHEAD_LAGS, PER_TYPE_LAGS, STAT_COLUMNS, TOTAL_LAGS,
     build_features, lag_columns, lag_stats, series_window,
 )
-from tripcast.operators.series import borough_type_series, time_bounds
+from tripcast.operators.series import borough_type_series, spread, time_bounds
 from tripcast.plans import context
-from tripcast.plans.workspace import job_dir
+from tripcast.plans.workspace import cut_lineage, job_dir
 from tripcast.sources.storage import write_partitioned
 
 
@@ -85,7 +85,7 @@ def total_feature_table_columns() -> list[str]:
 
 def per_type_feature_table(spark: SparkSession, root: str) -> DataFrame:
     d = context.Demand(spark, root)
-    series = borough_type_series(d.wide, spark)
+    series = spread(cut_lineage(borough_type_series(d.wide, spark)), ["PUBorough", "ride_type"])
     f = build_features(series, ["PUBorough", "ride_type"], d.holidays, PER_TYPE_LAGS)
     return f.select("PUBorough", "ride_type", "timestamp_hour", "txn_date", "y", *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS)
 
@@ -109,13 +109,13 @@ def feature_table_hour_ahead(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_features(spark: SparkSession, root: str) -> DataFrame:
     """Features of every non-NULL pickup zone's hourly demand over the zone table's range."""
-    from tripcast.plans.reports import zone_demand
-    from tripcast.plans.workspace import cut_lineage
     from tripcast.operators.series import densify
+    from tripcast.plans.reports import zone_demand
 
     d = cut_lineage(zone_demand(spark, root))
     keys = d.where(F.col("PULocationID").isNotNull()).select("PULocationID").distinct()
     series = densify(d.select("PULocationID", "timestamp_hour", F.col("num_txns").alias("y")), keys, time_bounds(d), ["y"])
+    series = spread(cut_lineage(series), ["PULocationID"])
     f = build_features(series, ["PULocationID"], context.Demand(spark, root).holidays, PER_TYPE_LAGS)
     return f.select("PULocationID", "timestamp_hour", "txn_date", "y", *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS)
 
