@@ -86,7 +86,7 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count per column of each table, only columns with at least one NULL.
 
     One aggregate per table counts every column at once; the wide result row is turned
-    into (column, count) rows with ``stack``.
+    into (column, count) rows by exploding an array of structs.
     """
     parts = []
     for name, df in tables.items():
@@ -123,16 +123,25 @@ def top_od_pairs(cube: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_od_pairs(trips_with_borough: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (pickup, drop-off) pairs per date and pickup borough.
+def approx_distinct_od_pairs(trips_with_borough: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Distinct (pickup, drop-off) pairs per date and pickup borough, and trips.
 
-    The pair is hashed as a struct, so a NULL id counts as a value. Sketches are merged
-    across partitions; nothing grows with the number of distinct pairs.
+    method "exact" (default) deduplicates (date, borough, pair) map-side and counts after
+    one shuffle: the pair space of a day is bounded by the number of zones squared, so the
+    shuffled rows are bounded by days x zones^2 however many trips there are, and every
+    count is exact. method "hll" merges HyperLogLog++ sketches instead (relative standard
+    error rsd; at small counts register collisions can exceed a few percent). A NULL id
+    counts as a value in both.
     """
     t = trips_with_borough.withColumn("txn_date", F.to_date("event_ts"))
-    return t.groupBy("txn_date", "PUBorough").agg(
-        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).cast("double").alias("pairs_est"),
-        F.count(F.lit(1)).alias("n_trips"),
+    if method == "hll":
+        return t.groupBy("txn_date", "PUBorough").agg(
+            F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).cast("double").alias("pairs_est"),
+            F.count(F.lit(1)).alias("n_trips"),
+        )
+    pairs = t.groupBy("txn_date", "PUBorough", "PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("txn_date", "PUBorough").agg(
+        F.count(F.lit(1)).cast("double").alias("pairs_est"), F.sum("n").alias("n_trips")
     )
 
 
