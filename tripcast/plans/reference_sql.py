@@ -159,6 +159,22 @@ FROM (SELECT PUBorough, timestamp_hour,
       FROM ser WINDOW w AS (PARTITION BY PUBorough ORDER BY timestamp_hour))
 """
 
+WEEKLY_LAG_STATS_SQL = """
+SELECT PUBorough, timestamp_hour,
+  list_avg(list_filter([a, b, c, d], lambda x: x IS NOT NULL)) AS rolling_avg_w1_w4_lags,
+  list_stddev_samp(list_filter([a, b, c, d], lambda x: x IS NOT NULL)) AS std_w1_w4_lags
+FROM (SELECT PUBorough, timestamp_hour, LAG(y, 168) OVER w AS a, LAG(y, 336) OVER w AS b,
+             LAG(y, 504) OVER w AS c, LAG(y, 672) OVER w AS d
+      FROM ser WINDOW w AS (PARTITION BY PUBorough ORDER BY timestamp_hour))
+"""
+
+APPROX_DISTINCT_OD_PAIRS_SQL = """
+SELECT txn_date, PUBorough, CAST(COUNT(*) AS DOUBLE) AS pairs_est, SUM(n) AS n_trips
+FROM (SELECT CAST(k.event_ts AS DATE) AS txn_date, z.Borough AS PUBorough, k.PULocationID, k.DOLocationID, COUNT(*) AS n
+      FROM kept k LEFT JOIN zones z ON k.PULocationID = z.LocationID GROUP BY ALL)
+GROUP BY ALL
+"""
+
 SEASONAL_NAIVE_FORECAST_SQL = """
 SELECT PUBorough, timestamp_hour, CASE WHEN timestamp_hour < TIMESTAMP '2024-08-01' THEN 'train' ELSE 'test' END AS split,
        'Naive (W-1)' AS model, y, yhat
@@ -185,6 +201,8 @@ _QUERIES = {
     "lag_features": LAG_FEATURES_SQL,
     "daily_lag_stats": DAILY_LAG_STATS_SQL,
     "seasonal_naive_forecast": SEASONAL_NAIVE_FORECAST_SQL,
+    "weekly_lag_stats": WEEKLY_LAG_STATS_SQL,
+    "approx_distinct_od_pairs": APPROX_DISTINCT_OD_PAIRS_SQL,
 }
 
 
