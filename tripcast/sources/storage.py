@@ -2,9 +2,10 @@
 
 Partitioned tables are written with dynamic partition overwrite, so a re-run replaces
 exactly the partitions it produces and leaves every other partition's files untouched.
-Before writing, rows are range-partitioned on the partition columns (and time, where
-there is one): each task then writes few partitions, hot partitions are split across
-several tasks, and files come out ordered by time.
+Before writing, rows are rebalanced on the partition columns: adaptive execution groups
+each partition value into few tasks, splits a hot value across several tasks and merges
+small ones, without a sampling pass over the (often expensive) input; rows are then
+sorted by time within each task.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ def write_partitioned(
     max_records_per_file: int = 0,
 ) -> None:
     """Write df as Parquet partitioned by partition_cols, replacing only those partitions."""
-    keys = [*partition_cols, order_col] if order_col else partition_cols
-    out = df.repartitionByRange(*keys) if keys else df
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    if order_col:
+        out = out.sortWithinPartitions(*partition_cols, order_col)
     w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", compression)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
