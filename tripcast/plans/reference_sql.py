@@ -6,6 +6,10 @@ the Spark job of the same name.
 from __future__ import annotations
 
 from tripcast.operators.features import TOTAL_LAGS
+from tripcast.schemas import RIDE_TYPE_SUFFIXES
+
+# (ride type, column suffix) pairs of the wide series
+RIDE_TYPE_COLUMNS = list(RIDE_TYPE_SUFFIXES.items())
 
 # Normalised trips, the hourly OD cube (with boroughs), the borough series and the
 # zero-filled borough totals, as common table expressions.
@@ -182,6 +186,49 @@ FROM (SELECT *, LAG(y, 168) OVER (PARTITION BY PUBorough ORDER BY timestamp_hour
 WHERE timestamp_hour >= TIMESTAMP '2023-01-01'
 """
 
+MOVING_AVERAGE_FORECAST_SQL = """
+SELECT PUBorough, timestamp_hour, CASE WHEN timestamp_hour < TIMESTAMP '2024-08-01' THEN 'train' ELSE 'test' END AS split,
+       'Moving Average (W1-W4)' AS model, y, list_avg(list_filter([a, b, c, d], lambda x: x IS NOT NULL)) AS yhat
+FROM (SELECT PUBorough, timestamp_hour, y, LAG(y, 168) OVER w AS a, LAG(y, 336) OVER w AS b,
+             LAG(y, 504) OVER w AS c, LAG(y, 672) OVER w AS d
+      FROM ser WINDOW w AS (PARTITION BY PUBorough ORDER BY timestamp_hour))
+WHERE timestamp_hour >= TIMESTAMP '2023-01-01'
+"""
+
+PAYDAY_FLAGS_SQL = """
+SELECT txn_date, day(txn_date) = 10 AS is_day_10, day(txn_date) = 15 AS is_day_15, day(txn_date) = 25 AS is_day_25,
+       txn_date = last_day(txn_date) - INTERVAL 1 DAY AS is_second_last_day, txn_date = last_day(txn_date) AS is_last_day
+FROM (SELECT CAST(unnest(generate_series(CAST(MIN(timestamp_hour) AS DATE), CAST(MAX(timestamp_hour) AS DATE), INTERVAL 1 DAY)) AS DATE)
+             AS txn_date FROM wide)
+"""
+
+MISSING_HOURS_REPORT_SQL = """
+, bh_hours AS (
+  SELECT unnest(generate_series(MIN(timestamp_hour), MAX(timestamp_hour), INTERVAL 1 HOUR)) AS timestamp_hour FROM bh
+),
+miss AS (
+  SELECT b.PUBorough, h.timestamp_hour FROM boroughs b, bh_hours h
+  WHERE NOT EXISTS (SELECT 1 FROM bh WHERE bh.PUBorough = b.PUBorough AND bh.timestamp_hour = h.timestamp_hour)
+),
+runs AS (
+  SELECT *, date_diff('hour', TIMESTAMP '2000-01-01', timestamp_hour)
+            - row_number() OVER (PARTITION BY PUBorough ORDER BY timestamp_hour) AS run FROM miss
+)
+SELECT PUBorough, timestamp_hour, MIN(timestamp_hour) OVER (PARTITION BY PUBorough, run) AS gap_start,
+       COUNT(*) OVER (PARTITION BY PUBorough, run) AS gap_hours
+FROM runs
+"""
+
+BOROUGH_WIDE_SERIES_SQL = (
+    "SELECT PUBorough, CAST(timestamp_hour AS DATE) AS txn_date, hour(timestamp_hour) AS txn_hour, timestamp_hour, "
+    + ", ".join(f"CAST(COALESCE(SUM(num_txns) FILTER (WHERE ride_type = '{t}'), 0) AS BIGINT) AS num_txns_{c}" for t, c in RIDE_TYPE_COLUMNS)
+    + ", "
+    + ", ".join(f"COALESCE(SUM(total_amount) FILTER (WHERE ride_type = '{t}'), 0) AS total_amount_{c}" for t, c in RIDE_TYPE_COLUMNS)
+    + ", CAST(SUM(num_txns) AS BIGINT) AS num_txns_all FROM bh WHERE ride_type IN ("
+    + ", ".join(f"'{t}'" for t, _ in RIDE_TYPE_COLUMNS)
+    + ") GROUP BY PUBorough, timestamp_hour"
+)
+
 _QUERIES = {
     "normalize_trip_feeds": NORMALIZE_TRIP_FEEDS_SQL,
     "ingest_year_od_cube": OD_CUBE_SQL,
@@ -203,6 +250,10 @@ _QUERIES = {
     "seasonal_naive_forecast": SEASONAL_NAIVE_FORECAST_SQL,
     "weekly_lag_stats": WEEKLY_LAG_STATS_SQL,
     "approx_distinct_od_pairs": APPROX_DISTINCT_OD_PAIRS_SQL,
+    "moving_average_forecast": MOVING_AVERAGE_FORECAST_SQL,
+    "payday_flags": PAYDAY_FLAGS_SQL,
+    "missing_hours_report": MISSING_HOURS_REPORT_SQL,
+    "borough_wide_series": BOROUGH_WIDE_SERIES_SQL,
 }
 
 
