@@ -49,3 +49,39 @@ def test_file_validation_matches_brute_force(spark, data_dir):
     got = {(r["feed"], r["source_file"]): {k: r[k] for k in r.asDict() if k not in ("feed", "source_file")}
            for r in file_validation(spark, root).collect()}
     assert got == _expected(root)
+
+
+def test_null_profile_matches_brute_force(spark, data_dir):
+    from tripcast.plans.reports import null_profile
+
+    root = os.path.join(data_dir, "odd")
+    got = {(r["table_name"], r["column_name"]): (r["n_null"], r["n_rows"]) for r in null_profile(spark, root).collect()}
+    want = {}
+    for feed in FEEDS.values():
+        df = pq.read_table(os.path.join(root, f"{feed.table}.parquet")).to_pandas()
+        for c in df.columns:
+            n = int(df[c].isna().sum())
+            if n:
+                want[(feed.table, c)] = (n, len(df))
+    assert got == want
+
+
+def test_calendar_features_match_direct_computation(spark, data_dir):
+    import datetime as dt
+
+    from tripcast.plans.features import calendar_features, holiday_calendar
+
+    root = os.path.join(data_dir, "sf0.001")
+    cal = calendar_features(spark, root).where("PUBorough = 'Bronx'").toPandas().sort_values("timestamp_hour")
+    hol = {r["holiday_date"] for r in holiday_calendar(spark, root).collect()}
+    first, last = cal.timestamp_hour.min(), cal.timestamp_hour.max()
+    day = dt.timedelta(days=1)
+    for r in cal.itertuples(index=False):
+        d = r.txn_date
+        wd = (d.weekday() + 1) % 7
+        # the same hour a day later / earlier, 0 when that hour is outside the series
+        nxt = int(d + day in hol) if r.timestamp_hour + day <= last else 0
+        prv = int(d - day in hol) if r.timestamp_hour - day >= first else 0
+        assert (r.week_day, r.is_weekend, r.is_monday, r.is_friday) == (wd, int(wd in (6, 0)), int(wd == 1), int(wd == 5))
+        assert (r.is_holiday, r.is_holiday_next_day, r.is_holiday_previous_day) == (int(d in hol), nxt, prv)
+        assert r.is_long_weekend == int(d in hol and (wd in (5, 6, 0, 1) or nxt or prv))
