@@ -22,8 +22,12 @@ from tripcast.plans.workspace import cut_lineage, job_dir
 from tripcast.sources.storage import write_partitioned
 
 
-def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """Public holidays of every year named by the trip files."""
+def holiday_calendar(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
+    """Public holidays of the given years, by default every year named by the trip files."""
+    if years is not None:
+        from tripcast.functions.calendar import holiday_calendar as build
+
+        return build(spark.createDataFrame([(int(y),) for y in years], "year int")).select("holiday_date", "observed")
     return context.holidays(spark, root).select("holiday_date", "observed")
 
 

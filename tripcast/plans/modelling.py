@@ -147,8 +147,8 @@ def mape(spark: SparkSession, root: str) -> DataFrame:
     return E.mape(aligned(spark, root), KEYS)
 
 
-def mase(spark: SparkSession, root: str) -> DataFrame:
-    return E.mase(aligned(spark, root), KEYS)
+def mase(spark: SparkSession, root: str, m: int = 168) -> DataFrame:
+    return E.mase(aligned(spark, root), KEYS, m)
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
