@@ -4,7 +4,7 @@ baselines, per-series ridge regression and MLlib tree models.
 Every forecaster returns long rows ``(keys, timestamp_hour, split, model, y, yhat)``.
 Features travel as one ARRAY<DOUBLE> column ``fv`` in a fixed order (calendar columns,
 then each lag, then the lag statistics), so per-series statistics and coefficients are
-arrays applied with ``transform`` / ``zip_with`` inside whole-stage code generation.
+arrays applied element-wise with ``transform`` / ``zip_with``.
 Only per-series parameters (means, deviations, coefficients: one small row per series)
 are ever joined back, by broadcast.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +54,15 @@ def time_split(features: DataFrame, start, cutoff, ts: str = "timestamp_hour") -
 
 
 def train_stats(df: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Per series: mean and population deviation (0 replaced by 1) of each fv element over train rows."""
-    tr = df.where(F.col("split") == "train")
-    aggs = []
-    for i in range(size):
-        aggs.append(F.avg(F.col("fv")[i]).alias(f"m{i}"))
-        aggs.append(F.stddev_pop(F.col("fv")[i]).alias(f"s{i}"))
-    st = tr.groupBy(*keys).agg(*aggs)
-    sd = [F.when(F.col(f"s{i}").isNull() | (F.col(f"s{i}") == 0), F.lit(1.0)).otherwise(F.col(f"s{i}")) for i in range(size)]
-    return st.select(*keys, F.array(*[F.col(f"m{i}") for i in range(size)]).alias("mu"), F.array(*sd).alias("sd"))
+    """Per series: mean and population deviation (0 replaced by 1) of each fv element over
+    train rows, from one vector summary aggregate per series."""
+    tr = df.where(F.col("split") == "train").select(*keys, array_to_vector("fv").alias("_v"))
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("_v"))
+    st = tr.groupBy(*keys).agg(summary.alias("_s"))
+    n = F.col("_s.count").cast("double")
+    pop_var = F.transform(vector_to_array(F.col("_s.variance")), lambda v: v * (n - 1) / n)
+    sd = F.transform(pop_var, lambda v: F.when(v > 0, F.sqrt(v)).otherwise(F.lit(1.0)))
+    return st.select(*keys, vector_to_array(F.col("_s.mean")).alias("mu"), sd.alias("sd"))
 
 
 def standardize(df: DataFrame, keys: list[str], size: int) -> DataFrame:
