@@ -6,7 +6,7 @@ the Spark job of the same name.
 from __future__ import annotations
 
 from tripcast.operators.features import TOTAL_LAGS
-from tripcast.schemas import RIDE_TYPE_SUFFIXES
+from tripcast.schemas import FEEDS, RIDE_TYPE_SUFFIXES
 
 # (ride type, column suffix) pairs of the wide series
 RIDE_TYPE_COLUMNS = list(RIDE_TYPE_SUFFIXES.items())
@@ -229,6 +229,16 @@ BOROUGH_WIDE_SERIES_SQL = (
     + ") GROUP BY PUBorough, timestamp_hour"
 )
 
+NULL_PROFILE_SQL = (
+    ", counts AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{f.table}' AS table_name, '{c.name}' AS column_name, COUNT(*) - COUNT(\"{c.name}\") AS n_null, "
+        f"COUNT(*) AS n_rows FROM {f.table}"
+        for f in FEEDS.values() for c in f.schema.fields
+    )
+    + ") SELECT table_name, column_name, n_null, n_rows, 100.0 * n_null / n_rows AS null_pct FROM counts WHERE n_null > 0"
+)
+
 _QUERIES = {
     "normalize_trip_feeds": NORMALIZE_TRIP_FEEDS_SQL,
     "ingest_year_od_cube": OD_CUBE_SQL,
@@ -254,6 +264,7 @@ _QUERIES = {
     "payday_flags": PAYDAY_FLAGS_SQL,
     "missing_hours_report": MISSING_HOURS_REPORT_SQL,
     "borough_wide_series": BOROUGH_WIDE_SERIES_SQL,
+    "null_profile": NULL_PROFILE_SQL,
 }
 
 
