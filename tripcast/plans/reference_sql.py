@@ -239,6 +239,37 @@ NULL_PROFILE_SQL = (
     + ") SELECT table_name, column_name, n_null, n_rows, 100.0 * n_null / n_rows AS null_pct FROM counts WHERE n_null > 0"
 )
 
+def _file_checks_sql(feed) -> str:
+    pu, do = f"TRY_CAST(\"{feed.pu_col}\" AS INT)", f"TRY_CAST(\"{feed.do_col}\" AS INT)"
+    ts = f'"{feed.time_col}"'
+    fy = "TRY_CAST(NULLIF(regexp_extract(t.source_file, '(\\d{4})-(\\d{2})', 1), '') AS INT)"
+    fm = "TRY_CAST(NULLIF(regexp_extract(t.source_file, '(\\d{4})-(\\d{2})', 2), '') AS INT)"
+    in_month = f"COALESCE(year({ts}) = {fy} AND month({ts}) = {fm}, FALSE)"
+    if feed.fare_parts:
+        fare = " + ".join(feed.fare_parts)
+    elif feed.has_fare:
+        fare = "total_amount"
+    else:
+        fare = "1"
+    voided = "COUNT(*) FILTER (WHERE payment_type = 6)" if feed.has_payment else "0"
+    null_pay = "COUNT(*) FILTER (WHERE payment_type IS NULL)" if feed.has_payment else "0"
+    paid = "(payment_type IS NOT NULL AND payment_type <> 6)" if feed.has_payment else "TRUE"
+    known = "(SELECT LocationID FROM zones)"
+    return f"""
+SELECT '{feed.name}' AS feed, t.source_file, COUNT(*) AS rows, {voided} AS voided, {null_pay} AS null_payment,
+  COUNT(*) FILTER (WHERE {pu} IS NULL OR {do} IS NULL) AS null_zone,
+  COUNT(*) FILTER (WHERE ({pu} IS NOT NULL AND {pu} NOT IN {known}) OR ({do} IS NOT NULL AND {do} NOT IN {known})) AS unknown_zone,
+  COUNT(*) FILTER (WHERE NOT {in_month}) AS out_of_period,
+  COUNT(*) FILTER (WHERE ({fare}) IS NULL) AS null_fare,
+  COUNT(*) - MAX(d.n) AS repeated,
+  COUNT(*) FILTER (WHERE {paid} AND {in_month}) AS kept
+FROM {feed.table} t JOIN (SELECT source_file, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {feed.table}) GROUP BY 1) d
+  ON t.source_file = d.source_file
+GROUP BY t.source_file"""
+
+
+TRIP_FILE_VALIDATION_SQL = "SELECT * FROM (" + " UNION ALL ".join(_file_checks_sql(f) for f in FEEDS.values()) + ")"
+
 _QUERIES = {
     "normalize_trip_feeds": NORMALIZE_TRIP_FEEDS_SQL,
     "ingest_year_od_cube": OD_CUBE_SQL,
@@ -265,6 +296,7 @@ _QUERIES = {
     "missing_hours_report": MISSING_HOURS_REPORT_SQL,
     "borough_wide_series": BOROUGH_WIDE_SERIES_SQL,
     "null_profile": NULL_PROFILE_SQL,
+    "trip_file_validation": TRIP_FILE_VALIDATION_SQL,
 }
 
 
