@@ -270,6 +270,36 @@ GROUP BY t.source_file"""
 
 TRIP_FILE_VALIDATION_SQL = "SELECT * FROM (" + " UNION ALL ".join(_file_checks_sql(f) for f in FEEDS.values()) + ")"
 
+ZONE_DEMAND_CTES = """
+, zd AS (SELECT timestamp_hour, PULocationID, SUM(num_txns) AS n FROM od GROUP BY ALL)
+"""
+
+ZONE_HOUR_GRID_SQL = ZONE_DEMAND_CTES + """
+, hrs AS (SELECT DISTINCT timestamp_hour FROM zd), zs AS (SELECT DISTINCT PULocationID FROM zd)
+SELECT h.timestamp_hour, z.PULocationID, COALESCE(d.n, 0) AS num_txns
+FROM hrs h CROSS JOIN zs z
+LEFT JOIN zd d ON d.timestamp_hour = h.timestamp_hour AND d.PULocationID IS NOT DISTINCT FROM z.PULocationID
+"""
+
+ZONE_BASELINE_LEADERBOARD_SQL = ZONE_DEMAND_CTES + """
+, zh AS (SELECT unnest(generate_series(MIN(timestamp_hour), MAX(timestamp_hour), INTERVAL 1 HOUR)) AS timestamp_hour FROM zd),
+zk AS (SELECT DISTINCT PULocationID FROM zd WHERE PULocationID IS NOT NULL),
+zser AS (SELECT k.PULocationID, h.timestamp_hour, CAST(COALESCE(d.n, 0) AS DOUBLE) AS y FROM zk k CROSS JOIN zh h
+         LEFT JOIN zd d ON d.PULocationID = k.PULocationID AND d.timestamp_hour = h.timestamp_hour),
+f AS (SELECT *, LAG(y, 168) OVER (PARTITION BY PULocationID ORDER BY timestamp_hour) AS yhat FROM zser)
+SELECT PULocationID, COUNT(*) AS n, AVG(ABS(y - yhat)) AS mae, SQRT(AVG((y - yhat) * (y - yhat))) AS rmse,
+       100 * AVG(CASE WHEN y <> 0 THEN ABS((y - yhat) / y) END) AS mape, COUNT(*) FILTER (WHERE y = 0) AS n_zero_skipped
+FROM f WHERE timestamp_hour >= TIMESTAMP '2024-08-01' AND yhat IS NOT NULL GROUP BY PULocationID
+"""
+
+CUBE_CELLS_SQL = "SELECT year, month, feed, timestamp_hour, PULocationID, DOLocationID, ride_type, num_txns, total_amount FROM od"
+
+COMPACT_NEWEST_YEAR_SQL = """
+SELECT txn_date, txn_hour, timestamp_hour, PULocationID, PUBorough, DOLocationID, DOBorough, ride_type, num_txns,
+       total_amount, feed, month
+FROM od WHERE year = (SELECT MAX(year) FROM od)
+"""
+
 _QUERIES = {
     "normalize_trip_feeds": NORMALIZE_TRIP_FEEDS_SQL,
     "ingest_year_od_cube": OD_CUBE_SQL,
@@ -297,6 +327,11 @@ _QUERIES = {
     "borough_wide_series": BOROUGH_WIDE_SERIES_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "trip_file_validation": TRIP_FILE_VALIDATION_SQL,
+    "zone_hour_grid": ZONE_HOUR_GRID_SQL,
+    "zone_baseline_leaderboard": ZONE_BASELINE_LEADERBOARD_SQL,
+    "od_cube_month_replace": CUBE_CELLS_SQL,
+    "od_cube_restart_backfill": CUBE_CELLS_SQL,
+    "compact_year": COMPACT_NEWEST_YEAR_SQL,
 }
 
 
