@@ -2,8 +2,8 @@
 
 Jobs that store tables (the cube, feature tables, models, logs) and intermediate tables
 that cut a long lineage all live under ``spark.checkpoint.dir``, the folder the cluster
-shares between executors. The setting is read from the session; nothing here falls back
-to a machine-local folder.
+shares between executors. The setting is read from the session; only a single-machine
+(local master) session without it gets a private scratch folder.
 """
 
 from __future__ import annotations
