@@ -18,3 +18,16 @@ def test_two_runs_append_two_sets(spark, scratch):
     assert ridge["features"] == ["a", "b"] and ridge["artifact"] == "/models/ridge"
     naive = [r for r in rows if r["run_id"] == first and r["model"] == "Naive (W-1)"][0]
     assert naive["features"] == [] and naive["artifact"] is None and naive["params"] == {"period": "168"}
+
+
+def test_reloaded_ridge_models_reproduce_forecasts(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripcast.plans.modelling import model_save_and_score, ridge_forecast
+
+    root = f"{data_dir}/sf0.001"
+    scored = model_save_and_score(spark, root)
+    fitted = ridge_forecast(spark, root).where(F.col("split") == "test")
+    j = scored.alias("a").join(fitted.alias("b"), ["PUBorough", "timestamp_hour"])
+    assert j.count() == scored.count() == fitted.count()
+    assert j.where(F.abs(F.col("a.yhat") - F.col("b.yhat")) > 1e-9 * F.greatest(F.lit(1.0), F.abs("b.yhat"))).count() == 0
