@@ -31,3 +31,22 @@ def test_reloaded_ridge_models_reproduce_forecasts(spark, data_dir):
     j = scored.alias("a").join(fitted.alias("b"), ["PUBorough", "timestamp_hour"])
     assert j.count() == scored.count() == fitted.count()
     assert j.where(F.abs(F.col("a.yhat") - F.col("b.yhat")) > 1e-9 * F.greatest(F.lit(1.0), F.abs("b.yhat"))).count() == 0
+
+
+def test_residual_mean_correction_matches_direct_computation(spark, data_dir):
+    import datetime as dt
+
+    import numpy as np
+
+    from tripcast.plans.modelling import residual_mean_correction, ridge_forecast
+
+    root = f"{data_dir}/sf0.001"
+    base = ridge_forecast(spark, root).toPandas()
+    corr = residual_mean_correction(spark, root).toPandas()
+    cutoff = dt.datetime(2024, 8, 1)
+    for b, g in base.groupby("PUBorough"):
+        val = g[(g.split == "train") & (g.timestamp_hour >= cutoff - dt.timedelta(hours=336)) & (g.timestamp_hour < cutoff)]
+        e = val.y - val.yhat
+        c = corr[corr.PUBorough == b].merge(g, on=["PUBorough", "timestamp_hour"], suffixes=("", "_base"))
+        assert np.allclose(c.yhat, c.yhat_base + e.mean()) and np.allclose(c.resid_var, np.var(e))
+        assert (c.model == "Ridge Regression + Mean Correction").all()
