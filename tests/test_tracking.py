@@ -50,3 +50,24 @@ def test_residual_mean_correction_matches_direct_computation(spark, data_dir):
         c = corr[corr.PUBorough == b].merge(g, on=["PUBorough", "timestamp_hour"], suffixes=("", "_base"))
         assert np.allclose(c.yhat, c.yhat_base + e.mean()) and np.allclose(c.resid_var, np.var(e))
         assert (c.model == "Ridge Regression + Mean Correction").all()
+
+
+def test_rolling_origin_naive_errors(spark, data_dir):
+    import datetime as dt
+
+    import numpy as np
+
+    from tripcast.plans.context import Demand
+    from tripcast.plans.modelling import rolling_origin_backtest
+
+    root = f"{data_dir}/sf0.001"
+    bt = rolling_origin_backtest(spark, root).toPandas()
+    s = Demand(spark, root).total_series.toPandas().sort_values(["PUBorough", "timestamp_hour"])
+    assert set(bt.model) == {"Naive (W-1)", "Moving Average (W1-W4)", "Ridge Regression"}
+    assert (bt.n <= 168).all() and len(bt.origin.unique()) == 6
+    for (b, o), r in bt[bt.model == "Naive (W-1)"].set_index(["PUBorough", "origin"]).iterrows():
+        g = s[s.PUBorough == b].set_index("timestamp_hour").y
+        hours = [o + dt.timedelta(hours=h) for h in range(168)]
+        pairs = [(g[t], g[t - dt.timedelta(hours=168)]) for t in hours if t in g.index and t - dt.timedelta(hours=168) in g.index]
+        e = np.array([a - p for a, p in pairs])
+        assert r.n == len(e) and abs(r.mae - np.abs(e).mean()) < 1e-9
