@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripcast.plans.workspace import job_dir
 from tripcast.sources.tables import read_table
@@ -29,3 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: str, folds: int) -> Column:
     """A stable fold number of a row: CRC-32 of its id written as text, modulo the folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def with_fields(df: DataFrame, *fields: tuple[str, str]) -> StructType:
+    """The schema of df followed by (name, type) fields."""
+    added = StructType()
+    for name, kind in fields:
+        added = added.add(name, kind)
+    return StructType([*df.schema.fields, *added.fields])
