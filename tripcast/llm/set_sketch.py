@@ -22,6 +22,8 @@ BASE = 1.001
 MAX_LEVEL = 65534
 # Arrivals are generated until e^-COVER of the registers would still be empty.
 COVER = 13.0
+# How a stored sketch is laid out: the set's size and its register levels.
+SKETCH = np.dtype([("size", "<i8"), ("levels", "<u2", REGISTERS)])
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -58,7 +60,7 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def sketch(sets: list[np.ndarray]) -> np.ndarray:
-    """Register levels (uint16) of each non-empty set, one row per set."""
+    """Size and register levels of each non-empty set, one SKETCH record per set."""
     first = np.full(len(sets) * REGISTERS, np.inf)
     todo, reach = np.arange(len(sets)), COVER
     while len(todo):
@@ -78,18 +80,21 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
         open_rows = np.isinf(first.reshape(-1, REGISTERS)[todo]).any(axis=1)
         todo, reach = todo[open_rows], reach * 2
     levels = np.floor(1 - np.log(first) / np.log(BASE))
-    return np.clip(levels, 0, MAX_LEVEL).astype(np.uint16).reshape(-1, REGISTERS)
+    records = np.zeros(len(sets), SKETCH)
+    records["size"] = [len(s) for s in sets]
+    records["levels"] = np.clip(levels, 0, MAX_LEVEL).reshape(-1, REGISTERS)
+    return records
 
 
-def estimate_jaccard(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood Jaccard similarity of pairs of sets from their registers and sizes.
+def estimate_jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Maximum-likelihood Jaccard similarity of pairs of sets from their sketches.
 
     The likelihood counts in how many registers one set is ahead, behind or level; it is
     unimodal in the similarity, so a ternary search over its feasible range finds the peak.
     """
-    ahead, behind = (a > b).sum(axis=1), (a < b).sum(axis=1)
-    level = a.shape[1] - ahead - behind
-    u = size_a / (size_a + size_b)
+    ahead, behind = (a["levels"] > b["levels"]).sum(axis=1), (a["levels"] < b["levels"]).sum(axis=1)
+    level = REGISTERS - ahead - behind
+    u = a["size"] / (a["size"] + b["size"])
     v = 1 - u
 
     def p(x: np.ndarray) -> np.ndarray:
