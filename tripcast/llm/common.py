@@ -10,6 +10,15 @@ from tripcast.plans.workspace import job_dir
 from tripcast.sources.tables import read_table
 
 
+# ASCII punctuation and control characters become spaces; all other bytes stay.
+_NOT_WORD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def lower_words(text: str | None) -> list[bytes]:
+    """The text's words in lower case, without ASCII punctuation, as UTF-8."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_NOT_WORD).split()
+
+
 def read_documents(spark: SparkSession, data_root: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, data_root, "documents")

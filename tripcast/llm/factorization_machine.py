@@ -12,15 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-NOT_WORD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-
+from tripcast.llm.common import lower_words
 
 def hashed_terms(text: str | None) -> np.ndarray:
     """CRC-32 of the text's distinct terms: its lower-cased words and their first 4 and 5 bytes.
 
     Word starts stand for the stem, so inflected forms that training never saw still count.
     """
-    words = set((text or "").lower().encode("utf-8", "surrogatepass").translate(NOT_WORD).split())
+    words = set(lower_words(text))
     terms = words | {w[:5] for w in words} | {w[:4] for w in words}
     return np.unique(np.fromiter(map(zlib.crc32, terms), np.uint32, len(terms)))
 
