@@ -59,28 +59,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def informative_terms(documents: list[np.ndarray], labels: np.ndarray, min_documents: int, min_chi2: float) -> np.ndarray:
-    """Terms whose presence depends on the label by a chi-squared test, sorted by hash."""
-    terms, place = np.unique(np.concatenate(documents), return_inverse=True)
-    found = np.bincount(place, minlength=len(terms)).astype(float)
-    found_in_ones = np.bincount(place, np.repeat(labels, [len(d) for d in documents]), len(terms))
-    n, ones = len(documents), labels.sum()
-    spread = found * (n - found) * ones * (n - ones)
-    chi2 = n * (n * found_in_ones - found * ones) ** 2 / np.maximum(spread, 1)
-    return terms[(found >= min_documents) & (chi2 >= min_chi2)]
-
-
-def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, min_documents: int = 3, min_chi2: float = 15.0,
-        epochs: int = 40, batch: int = 256, rate: float = 0.1, shrink: float = 1e-4, seed: int = 11) -> TermModel:
+def fit(documents: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, factors: int = 4, epochs: int = 40,
+        batch: int = 256, rate: float = 0.1, shrink: float = 1e-4, seed: int = 11) -> TermModel:
     """Fit to documents, each an array of distinct terms, and 0/1 labels with AdaGrad steps.
 
-    Only terms that tell the labels apart get weights (see informative_terms), so that long
-    clean texts do not gather noise; ``shrink`` is the ridge penalty.
+    Only ``terms`` get weights; ``shrink`` is the ridge penalty.
     """
     rng = np.random.default_rng(seed)
+    terms = np.sort(terms)
     if not len(documents):
         return TermModel(np.empty(0, np.uint32), np.empty(0), np.empty((0, factors)), 0.0)
-    terms = informative_terms(documents, labels, min_documents, min_chi2)
     rate_of_ones = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     model = TermModel(terms, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), factors)), float(np.log(rate_of_ones / (1 - rate_of_ones))))
     owner, term = model.rows(documents)

@@ -9,16 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.common import fold, read_documents, with_fields
+from tripcast.llm.common import fold, read_documents, stored, with_fields
 from tripcast.llm.factorization_machine import TermModel, fit, hashed_terms
 from tripcast.sources.tables import read_table
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 12_000) -> TermModel:
+def informative_terms(labelled: DataFrame, min_documents: int, min_chi2: float) -> list[int]:
+    """Terms whose presence in (toxic, terms) rows depends on the label by a chi-squared test.
+
+    The others get no weight, so that long clean texts do not gather noise.
+    """
+    n, ones = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    found, found_in_ones = F.col("found").cast("double"), F.col("found_in_ones").cast("double")
+    chi2 = float(n) * F.pow(n * found_in_ones - found * float(ones), 2) / F.greatest(found * (n - found) * float(ones * (n - ones)), F.lit(1.0))
+    counts = (labelled.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+              .agg(F.count(F.lit(1)).alias("found"), F.sum("toxic").alias("found_in_ones")))
+    return [r["term"] for r in counts.where((F.col("found") >= min_documents) & (chi2 >= min_chi2)).select("term").collect()]
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 12_000, min_documents: int = 3, min_chi2: float = 15.0) -> TermModel:
     """Fit the model to at most ``max_labelled`` labelled documents, taken by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are not used, nor
-    are documents without a label. Only hashed terms reach the driver, not texts.
+    are documents without a label. Only the informative terms of these documents reach the
+    driver (see informative_terms).
     """
     sample = F.broadcast(labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
                          .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
@@ -29,10 +43,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.int64()))],
                                              names=["doc_id", "toxic", "terms"])
 
-    rows = (documents.select("doc_id", "text").join(sample, "doc_id").select(F.col("doc_id").cast("string"), F.col("toxic").cast("int"), "text")
-            .mapInArrow(terms, "doc_id string, toxic int, terms array<bigint>").toArrow())
-    rows = rows.take(np.lexsort([rows["toxic"].to_numpy(), rows["doc_id"].to_numpy(zero_copy_only=False).astype(str)]))
-    return fit([np.array(t, np.uint32) for t in rows["terms"].to_pylist()], rows["toxic"].to_numpy().astype(float))
+    labelled = stored(documents.select("doc_id", "text").join(sample, "doc_id")
+                      .select(F.col("doc_id").cast("string"), F.col("toxic").cast("int"), "text")
+                      .mapInArrow(terms, "doc_id string, toxic int, terms array<bigint>"), "labelled_terms")
+    known = informative_terms(labelled, min_documents, min_chi2)
+    rows = labelled.select("doc_id", "toxic", F.array_sort(F.array_intersect("terms", F.lit(known).cast("array<bigint>"))).alias("terms")).collect()
+    rows.sort()
+    return fit([np.array(r["terms"], np.uint32) for r in rows], np.array([r["toxic"] for r in rows], float), np.array(known, np.uint32))
 
 
 def score_toxicity(texts: DataFrame, model: TermModel) -> DataFrame:
