@@ -41,7 +41,11 @@ def time_split(features: DataFrame, start, cutoff, ts: str = "timestamp_hour") -
     Train rows with any NULL input are dropped; in test rows NULL inputs become 0.
     """
     f = features.where(F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
-    f = f.withColumn("split", F.when(F.col(ts) < F.lit(cutoff).cast("timestamp_ntz"), "train").otherwise("test"))
+    return complete_inputs(f.withColumn("split", F.when(F.col(ts) < F.lit(cutoff).cast("timestamp_ntz"), "train").otherwise("test")))
+
+
+def complete_inputs(f: DataFrame) -> DataFrame:
+    """Drop 'train' rows with any NULL input; in 'test' rows NULL inputs become 0."""
     any_null = F.lit(False)
     for c in [*CALENDAR_COLUMNS, *STAT_COLUMNS]:
         any_null = any_null | F.col(c).isNull()

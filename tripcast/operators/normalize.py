@@ -63,7 +63,8 @@ def read_trips(
     """All feeds normalised and stacked.
 
     periods optionally restricts each feed to the monthly files named for some
-    (year, month) pairs; the restriction is a filter on source_file at the scan.
+    (year, month) pairs. The names are listed first (one per monthly file), so the
+    restriction is a plain list of source_file values that the Parquet reader can prune by.
     """
     names = list(feeds) if feeds is not None else list(FEEDS)
     parts = []
@@ -74,7 +75,8 @@ def read_trips(
             wanted = sorted({f"{y:04d}-{m:02d}" for y, m in periods.get(name, [])})
             if not wanted:
                 continue
-            raw = raw.where(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).isin(wanted))
+            named = raw.select("source_file").distinct().where(file_month_key(F.col("source_file")).isin(wanted))
+            raw = raw.where(F.col("source_file").isin([r["source_file"] for r in named.collect()]))
         parts.append(conform(normalize_feed(raw, feed)))
     if not parts:
         return spark.createDataFrame([], TRIPS_SCHEMA)

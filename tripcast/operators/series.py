@@ -48,7 +48,8 @@ def borough_hourly(cube: DataFrame, boroughs=MODELLED_BOROUGHS) -> DataFrame:
 def borough_wide(hourly: DataFrame, types: dict[str, str] = RIDE_TYPE_SUFFIXES) -> DataFrame:
     """One row per borough and hour with a count and a fare column per ride type.
 
-    Ride types outside the given mapping get no column and do not count in num_txns_all.
+    Ride types outside the given mapping get no column and do not count in num_txns_all;
+    an hour that has only such trips is a row of zeros.
     Implemented as conditional aggregation, the plan a pivot with fixed values produces.
     """
     counts = [
@@ -59,7 +60,7 @@ def borough_wide(hourly: DataFrame, types: dict[str, str] = RIDE_TYPE_SUFFIXES)
         F.coalesce(F.sum(F.when(F.col("ride_type") == t, F.col("total_amount"))), F.lit(0.0)).alias(f"total_amount_{s}")
         for t, s in types.items()
     ]
-    w = hourly.where(F.col("ride_type").isin(list(types))).groupBy("PUBorough", "timestamp_hour").agg(*counts, *fares)
+    w = hourly.groupBy("PUBorough", "timestamp_hour").agg(*counts, *fares)
     total = sum((F.col(f"num_txns_{s}") for s in types.values()), F.lit(0).cast("long"))
     return w.select(
         "PUBorough",

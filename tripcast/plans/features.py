@@ -79,8 +79,9 @@ def total_feature_table(spark: SparkSession, root: str, start=None) -> DataFrame
 def feature_table_total(spark: SparkSession, root: str, start=None) -> DataFrame:
     """Build the total feature table, store it partitioned by borough, and return the stored rows."""
     out = job_dir(spark, "feature_table_total")
-    write_partitioned(total_feature_table(spark, root, start), out, ["PUBorough"])
-    return spark.read.parquet(out).select(*total_feature_table_columns())
+    table = total_feature_table(spark, root, start)
+    write_partitioned(table, out, ["PUBorough"])
+    return spark.read.schema(table.schema).parquet(out).select(*total_feature_table_columns())
 
 
 def total_feature_table_columns() -> list[str]:
@@ -97,9 +98,10 @@ def per_type_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def feature_table_per_type(spark: SparkSession, root: str) -> DataFrame:
     """Per borough and ride-type features (46 lags), stored partitioned by both keys."""
     out = job_dir(spark, "feature_table_per_type")
-    write_partitioned(per_type_feature_table(spark, root), out, ["PUBorough", "ride_type"])
+    table = per_type_feature_table(spark, root)
+    write_partitioned(table, out, ["PUBorough", "ride_type"])
     cols = ["PUBorough", "ride_type", "timestamp_hour", "txn_date", "y", *CALENDAR_COLUMNS, "lags", *STAT_COLUMNS]
-    return spark.read.parquet(out).select(*cols)
+    return spark.read.schema(table.schema).parquet(out).select(*cols)
 
 
 def feature_table_hour_ahead(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tripcast.operators import evaluation as E
 from tripcast.operators import forecasting as M
 from tripcast.operators.features import CALENDAR_COLUMNS, PER_TYPE_LAGS, STAT_COLUMNS, TOTAL_LAGS
 from tripcast.plans import context
-from tripcast.plans.workspace import cut_lineage, job_dir
+from tripcast.plans.workspace import cut_lineage, job_dir, lasting_dir
 
 KEYS = ["PUBorough"]
 START, CUTOFF = "2023-01-01", "2024-08-01"
@@ -231,14 +231,18 @@ def log_run(spark: SparkSession, board: DataFrame, log_path: str, artifacts: dic
     return run_id
 
 
-def experiment_log(spark: SparkSession, root: str, alpha: float = 10.0) -> DataFrame:
-    """Run the leaderboard with a stored ridge model and append the run to the log table."""
+def experiment_log(spark: SparkSession, root: str, alpha: float = 10.0, log_path: str | None = None) -> DataFrame:
+    """Run the leaderboard with a stored ridge model, append the run to the log and return the log.
+
+    The log is the table at ``log_path``; by default one table per data root, so every
+    call on the same data adds its run to those before.
+    """
     run = Run(spark, root)
     _, coefs = run.ridge
     model_path = job_dir(spark, "ridge_models")
     save_ridge(spark, coefs, model_path, alpha)
     board = cut_lineage(E.leaderboard(run.aligned, KEYS))
-    log_path = job_dir(spark, "experiment_log")
+    log_path = log_path or lasting_dir(spark, "experiment_log", root)
     params = {"Naive (W-1)": {"period": "168"}, "Moving Average (W1-W4)": {"lags": "168,336,504,672"},
               RIDGE: {"alpha": f"{alpha:g}"}}
     log_run(spark, board, log_path, {RIDGE: model_path}, params, {RIDGE: FEATURE_NAMES})
@@ -261,18 +265,7 @@ def rolling_origin_backtest(spark: SparkSession, root: str, origins=ORIGINS, sta
     h = F.make_dt_interval(F.lit(0), F.lit(horizon))
     rows = feats.withColumn("origin", F.explode(orig)).where(F.col("timestamp_hour") < F.col("origin") + h)
     rows = rows.withColumn("split", F.when(F.col("timestamp_hour") < F.col("origin"), "train").otherwise("test"))
-    # same NULL rules as the fixed split, per origin
-    split = M.time_split(rows.drop("split"), start, "2100-01-01").drop("split").withColumn(
-        "split", F.when(F.col("timestamp_hour") < F.col("origin"), "train").otherwise("test"))
-    any_null = F.lit(False)
-    for c in [*CALENDAR_COLUMNS, *STAT_COLUMNS]:
-        any_null = any_null | F.col(c).isNull()
-    any_null = any_null | F.exists("lags", lambda x: x.isNull())
-    split = split.where((F.col("split") == "test") | ~any_null)
-    fill = {c: F.coalesce(F.col(c), F.lit(0).cast(split.schema[c].dataType)) for c in [*CALENDAR_COLUMNS, *STAT_COLUMNS]}
-    test_fill = {c: F.when(F.col("split") == "test", v).otherwise(F.col(c)) for c, v in fill.items()}
-    test_fill["lags"] = F.when(F.col("split") == "test", F.transform("lags", lambda x: F.coalesce(x, F.lit(0.0)))).otherwise(F.col("lags"))
-    split = split.withColumns(test_fill).withColumn("fv", M.feature_vector())
+    split = M.complete_inputs(rows).withColumn("fv", M.feature_vector())
     keys = ["PUBorough", "origin"]
     z = cut_lineage(M.standardize(split, keys, N_FEATURES))
     coefs = M.ridge_fit(z.where(F.col("split") == "train").withColumnRenamed("num_txns_all", "y"), keys, alpha)

@@ -65,11 +65,9 @@ bh AS (
 ),
 wide AS (
   SELECT PUBorough, timestamp_hour,
-         SUM(num_txns) FILTER (WHERE ride_type IN ('Yellow Taxi Trip Records', 'Green Taxi Trip Records',
-             'For-Hire Vehicle Trip Records', 'Uber', 'Lyft', 'Juno', 'Via')) AS num_txns_all
-  FROM bh GROUP BY ALL
-  HAVING COUNT(*) FILTER (WHERE ride_type IN ('Yellow Taxi Trip Records', 'Green Taxi Trip Records',
-             'For-Hire Vehicle Trip Records', 'Uber', 'Lyft', 'Juno', 'Via')) > 0
+         COALESCE(SUM(num_txns) FILTER (WHERE ride_type IN ('Yellow Taxi Trip Records', 'Green Taxi Trip Records',
+             'For-Hire Vehicle Trip Records', 'Uber', 'Lyft', 'Juno', 'Via')), 0) AS num_txns_all
+  FROM bh GROUP BY PUBorough, timestamp_hour
 ),
 hours AS (
   SELECT unnest(generate_series(MIN(timestamp_hour), MAX(timestamp_hour), INTERVAL 1 HOUR)) AS timestamp_hour FROM wide
@@ -224,9 +222,9 @@ BOROUGH_WIDE_SERIES_SQL = (
     + ", ".join(f"CAST(COALESCE(SUM(num_txns) FILTER (WHERE ride_type = '{t}'), 0) AS BIGINT) AS num_txns_{c}" for t, c in RIDE_TYPE_COLUMNS)
     + ", "
     + ", ".join(f"COALESCE(SUM(total_amount) FILTER (WHERE ride_type = '{t}'), 0) AS total_amount_{c}" for t, c in RIDE_TYPE_COLUMNS)
-    + ", CAST(SUM(num_txns) AS BIGINT) AS num_txns_all FROM bh WHERE ride_type IN ("
+    + ", CAST(COALESCE(SUM(num_txns) FILTER (WHERE ride_type IN ("
     + ", ".join(f"'{t}'" for t, _ in RIDE_TYPE_COLUMNS)
-    + ") GROUP BY PUBorough, timestamp_hour"
+    + ")), 0) AS BIGINT) AS num_txns_all FROM bh GROUP BY PUBorough, timestamp_hour"
 )
 
 NULL_PROFILE_SQL = (

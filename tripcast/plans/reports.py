@@ -33,7 +33,7 @@ def borough_wide_series(spark: SparkSession, root: str) -> DataFrame:
     w = context.wide(spark, root, materialise=False)
     out = job_dir(spark, "borough_wide")
     write_partitioned(w, out, ["PUBorough"], "timestamp_hour")
-    return spark.read.parquet(out).select(*w.columns)
+    return spark.read.schema(w.schema).parquet(out).select(*w.columns)
 
 
 def hours_per_day(spark: SparkSession, root: str) -> DataFrame:

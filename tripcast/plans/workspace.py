@@ -8,6 +8,7 @@ shares between executors. The setting is read from the session; only a single-ma
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -44,6 +45,14 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return os.path.join(shared_root(spark), "tripcast", job, run or uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The one folder of a job for a data root, the same in every run.
+
+    For jobs that add to or continue what an earlier run stored.
+    """
+    return os.path.join(shared_root(spark), "tripcast", job, hashlib.sha256(root.encode()).hexdigest()[:16])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder and continue from the stored copy.
 
