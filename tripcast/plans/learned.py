@@ -10,7 +10,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import evaluation as E
 from tripcast.operators import forecasting as M
 from tripcast.operators import models as L
+from tripcast.operators import tree_ensembles as T
 from tripcast.operators.features import CALENDAR_COLUMNS, HOUR_AHEAD_LAGS, PER_TYPE_LAGS, STAT_COLUMNS
 from tripcast.plans.modelling import (
     CUTOFF, FEATURE_NAMES, KEYS, RIDGE, START, Run, average_rows, log_run, naive_rows, ridge_model,
@@ -40,15 +41,12 @@ def decision_tree(run: Run, max_depth: int = 10, min_leaf: int = 1):
         labelCol="y", maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=64, seed=42), DT_NAME)
 
 
-def random_forest(run: Run, trees: int = 300, max_depth: int = 6):
-    return L.fit_per_series(_model_input(run), KEYS, lambda: RandomForestRegressor(
-        labelCol="y", numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="all", bootstrap=True,
-        subsamplingRate=1.0, seed=42), RF_NAME)
+def random_forest(run: Run, trees: int = 300, max_depth: int = 6) -> DataFrame:
+    return T.forest_forecast(_model_input(run), KEYS, RF_NAME, trees, max_depth)
 
 
-def boosted_trees(run: Run, rounds: int = 300, rate: float = 0.1, max_depth: int = 5, data: DataFrame | None = None):
-    return L.fit_per_series(data if data is not None else _model_input(run), KEYS, lambda: GBTRegressor(
-        labelCol="y", maxIter=rounds, stepSize=rate, maxDepth=max_depth, lossType="squared", seed=42), GBT_NAME)
+def boosted_trees(run: Run, rounds: int = 300, rate: float = 0.1, max_depth: int = 5) -> DataFrame:
+    return T.boosted_forecast(_model_input(run), KEYS, GBT_NAME, rounds, rate, max_depth)
 
 
 def decision_tree_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -58,18 +56,17 @@ def decision_tree_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def random_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """300-tree random forest per borough (depth 6, all features per split, bootstrap)."""
-    return random_forest(Run(spark, root))[0]
+    return random_forest(Run(spark, root))
 
 
 def boosted_trees_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees per borough: 300 rounds of squared-error boosting."""
-    return boosted_trees(Run(spark, root))[0]
+    return boosted_trees(Run(spark, root))
 
 
 def feature_importance(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ten most important features of each borough's random forest."""
-    _, models = random_forest(Run(spark, root))
-    imp = L.importances(models, KEYS, FEATURE_NAMES, spark, top)
+    imp = T.forest_importances(_model_input(Run(spark, root)), KEYS, FEATURE_NAMES, trees=300, depth=6, top=top)
     return imp.select(*KEYS, F.lit(RF_NAME).alias("model"), "rank", "feature", "importance")
 
 
@@ -238,8 +235,8 @@ def model_forecasts(run: Run) -> DataFrame:
         average_rows(run.feature_table),
         run.ridge[0],
         decision_tree(run)[0],
-        random_forest(run)[0],
-        boosted_trees(run)[0],
+        cut_lineage(random_forest(run)),
+        cut_lineage(boosted_trees(run)),
         neural(run),
     ]
     add = cut_lineage(additive(run))
