@@ -32,7 +32,8 @@ BAND_REGISTERS = 4
 BANDS = REGISTERS // BAND_REGISTERS
 BLOCK_ROWS = 1000
 
-Matcher = Callable[[list[bytes]], Callable[[bytes], np.ndarray]]
+# from the members to a test of one probe against those of them that a mask selects
+Matcher = Callable[[list[bytes]], Callable[[bytes, np.ndarray], np.ndarray]]
 
 
 def sketched(documents: DataFrame) -> DataFrame:
@@ -72,19 +73,19 @@ def band_keys(classes: DataFrame) -> DataFrame:
 def similar_sets(min_jaccard: float) -> Matcher:
     """Which of the member sets reach min_jaccard with the probe's, by exact counts."""
 
-    def match(members: list[bytes]) -> Callable[[bytes], np.ndarray]:
+    def match(members: list[bytes]) -> Callable[[bytes, np.ndarray], np.ndarray]:
         sets = [np.frombuffer(m, np.uint64) for m in members]
         sizes = np.array([len(s) for s in sets])
         shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
         edges = np.cumsum(sizes) - sizes
 
-        def probe(payload: bytes) -> np.ndarray:
+        def probe(payload: bytes, wanted: np.ndarray) -> np.ndarray:
             own = np.frombuffer(payload, np.uint64)
             place = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
             shared = np.zeros(len(shingles), np.int32)
             shared[place[shingles[place] == own]] = 1
             common = np.add.reduceat(shared[codes], edges)
-            return 100 * common >= round(100 * min_jaccard) * (sizes + len(own) - common)
+            return wanted & (100 * common >= round(100 * min_jaccard) * (sizes + len(own) - common))
 
         return probe
 
@@ -93,13 +94,13 @@ def similar_sets(min_jaccard: float) -> Matcher:
 
 def similar_sketches(min_jaccard: float) -> Matcher:
     """Which members' estimated similarity to the probe is at least min_jaccard."""
-    def match(members: list[bytes]) -> Callable[[bytes], np.ndarray]:
+    def match(members: list[bytes]) -> Callable[[bytes, np.ndarray], np.ndarray]:
         known = np.frombuffer(b"".join(members), SKETCH)
 
-        def probe(payload: bytes) -> np.ndarray:
+        def probe(payload: bytes, wanted: np.ndarray) -> np.ndarray:
             own = np.frombuffer(payload, SKETCH)
             # the estimate is close to the share of equal sketch, so clearly different sets need no likelihood
-            maybe = (known["levels"] == own["levels"]).sum(axis=1) >= (min_jaccard - 0.1) * REGISTERS
+            maybe = wanted & ((known["levels"] == own["levels"]).sum(axis=1) >= (min_jaccard - 0.1) * REGISTERS)
             close = np.zeros(len(known), bool)
             if maybe.any():
                 close[maybe] = estimate_jaccard(known[maybe], own) >= min_jaccard
@@ -111,9 +112,11 @@ def similar_sketches(min_jaccard: float) -> Matcher:
 
 
 def compare_blocks(members: DataFrame, probes: DataFrame, matcher: Matcher) -> DataFrame:
-    """Compare each probe with all members of its place that belong to other groups.
+    """Compare each probe with the members of its place that belong to other groups.
 
-    Both have (place, doc_id, component, payload). Members of a place are dealt into blocks
+    Both have (place, doc_id, component, payload). If members also have ``probed``, those
+    marked with it are probes of the same place themselves; such a pair is compared once,
+    from the side of the smaller component. Members of a place are dealt into blocks
     of about BLOCK_ROWS, and every probe goes to all blocks of its place. The result has
     one row (doc_id, component, other, other_component) for each group that a probe
     matches in a block, however many of the group's documents match.
@@ -121,25 +124,28 @@ def compare_blocks(members: DataFrame, probes: DataFrame, matcher: Matcher) -> D
     blocks = members.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks"))
     spread = members.join(blocks, "place").withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
     sent = probes.join(blocks, "place").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    columns = ["place", "_block", "probe", "doc_id", "component", "payload"]
-    rows = (spread.withColumn("probe", F.lit(False)).select(columns).unionByName(sent.withColumn("probe", F.lit(True)).select(columns))
+    if "probed" not in members.columns:
+        spread = spread.withColumn("probed", F.lit(False))
+    columns = ["place", "_block", "probe", "doc_id", "component", "payload", "probed"]
+    rows = (spread.withColumn("probe", F.lit(False)).select(columns).unionByName(sent.withColumn("probe", F.lit(True)).withColumn("probed", F.lit(True)).select(columns))
             .repartition("place", "_block").sortWithinPartitions("place", "_block", "probe", "doc_id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, ids, groups, payloads, match = None, [], [], [], None
+        here, ids, groups, payloads, both, match = None, [], [], [], [], None
         for batch in batches:
             found = []
-            for place, block, probe, doc, group, payload in zip(*(c.to_pylist() for c in batch.columns)):
+            for place, block, probe, doc, group, payload, probed in zip(*(c.to_pylist() for c in batch.columns)):
                 if (place, block) != here:
-                    here, ids, groups, payloads, match = (place, block), [], [], [], None
+                    here, ids, groups, payloads, both, match = (place, block), [], [], [], [], None
                 if not probe:
                     ids.append(doc)
                     groups.append(group)
                     payloads.append(payload)
+                    both.append(probed)
                 elif payloads:
                     if match is None:
-                        match, all_groups, all_ids = matcher(payloads), np.array(groups), np.array(ids)
-                    hits = np.flatnonzero(match(payload) & (all_groups != group))
+                        match, all_groups, all_ids, once = matcher(payloads), np.array(groups), np.array(ids), np.array(both)
+                    hits = np.flatnonzero(match(payload, np.where(once, all_groups > group, all_groups != group)))
                     other_groups, first = np.unique(all_groups[hits], return_index=True)
                     found += [(doc, group, int(all_ids[hits[i]]), int(g)) for g, i in zip(other_groups, first)]
             columns = list(zip(*found)) or [[], [], [], []]
@@ -191,7 +197,8 @@ def class_links(documents: DataFrame, classes: DataFrame, min_jaccard: float, ma
              .where("groups > 1").select("bucket", "largest"))
     sketches = classes.select("doc_id", F.col("sketch").alias("payload"))
     open_rows = grouped.join(mixed, "bucket").join(sketches, "doc_id").withColumnRenamed("bucket", "place")
-    suspects = stored(compare_blocks(open_rows.drop("largest"), open_rows.where("component <> largest").drop("largest"),
+    open_rows = open_rows.withColumn("probed", F.col("component") != F.col("largest")).drop("largest")
+    suspects = stored(compare_blocks(open_rows, open_rows.where("probed").drop("probed"),
                                      similar_sketches(min_jaccard - margin)).select("doc_id", "component", "other_component").distinct(), "suspects")
 
     # exact comparison with all documents of the suspected groups
