@@ -30,6 +30,7 @@ from tripcast.plans.workspace import cut_lineage, job_dir
 DT_NAME, RF_NAME, GBT_NAME, NN_NAME = "Decision Tree", "Random Forest", "Boosted Trees", "Neural Network"
 ADDITIVE_NAME = "Additive Trend + Seasonality"
 VALIDATION_HOURS = 336
+VALIDATION_START = (dt.datetime.fromisoformat(CUTOFF) - dt.timedelta(hours=VALIDATION_HOURS)).isoformat()
 
 
 def _model_input(run: Run) -> DataFrame:
@@ -101,18 +102,21 @@ def additive_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_rows(rows: DataFrame, cutoff=CUTOFF, hours: int = VALIDATION_HOURS) -> DataFrame:
     c = F.lit(cutoff).cast("timestamp_ntz")
-    return rows.where((F.col("split") == "train") & (F.col("timestamp_hour") >= c - F.make_dt_interval(F.lit(0), F.lit(hours)))
+    return rows.where((F.col("timestamp_hour") >= c - F.make_dt_interval(F.lit(0), F.lit(hours)))
                       & (F.col("timestamp_hour") < c) & F.col("yhat").isNotNull())
 
 
-def garch_correction(base: DataFrame, orders=((1, 1), (1, 2), (2, 1), (2, 2))):
+def garch_correction(base: DataFrame, held_out: DataFrame, orders=((1, 1), (1, 2), (2, 1), (2, 2))):
     """Fit GARCH orders to each borough's validation residuals, keep the least AIC, and
-    shift every forecast by that model's one-step mean; returns (rows, chosen fits)."""
-    resid = validation_rows(base).select(*KEYS, "timestamp_hour", (F.col("y") - F.col("yhat")).alias("e"))
+    shift every forecast by that model's one-step mean; returns (rows, chosen fits).
+
+    ``held_out`` are forecasts of the same model trained only on hours before the
+    validation weeks, so the residuals are those of hours that it has not seen."""
+    resid = validation_rows(held_out).select(*KEYS, "timestamp_hour", (F.col("y") - F.col("yhat")).alias("e"))
     fits = L.garch_grid(resid, KEYS, orders)
     best = fits.groupBy(*KEYS).agg(F.min_by(F.struct("p", "q", "mu", "next_variance", "aic"), F.struct("aic", "p", "q")).alias("b"))
     best = cut_lineage(best.select(*KEYS, "b.*"))
-    j = base.join(F.broadcast(best), KEYS, "left")
+    j = base.join(best, KEYS, "left")
     rows = j.select(*KEYS, "timestamp_hour", "split", F.concat(F.col("model"), F.lit(" + GARCH")).alias("model"), "y",
                     (F.col("yhat") + F.coalesce(F.col("mu"), F.lit(0.0))).alias("yhat"),
                     F.col("next_variance").alias("variance_forecast"))
@@ -121,7 +125,8 @@ def garch_correction(base: DataFrame, orders=((1, 1), (1, 2), (2, 1), (2, 2))):
 
 def garch_residual_correction(spark: SparkSession, root: str) -> DataFrame:
     """GARCH correction of the additive model's forecasts, fitted on validation residuals."""
-    rows, _ = garch_correction(additive(Run(spark, root)))
+    run = Run(spark, root)
+    rows, _ = garch_correction(additive(run), additive(run, cutoff=VALIDATION_START))
     return rows
 
 
@@ -240,7 +245,7 @@ def model_forecasts(run: Run) -> DataFrame:
         neural(run),
     ]
     add = cut_lineage(additive(run))
-    parts += [add, garch_correction(add)[0].drop("variance_forecast")]
+    parts += [add, garch_correction(add, additive(run, cutoff=VALIDATION_START))[0].drop("variance_forecast")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p.select(*KEYS, "timestamp_hour", "split", "model", "y", "yhat"))
