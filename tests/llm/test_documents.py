@@ -214,6 +214,57 @@ def test_licences_from_wrapped_and_one_line_notices(spark):
     assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["BSD-2-Clause"], 4: ["BSD-3-Clause"], 5: [], 6: [], 7: [], 8: ["CC-BY-NC-4.0", "MIT"]}
 
 
+MIT_FILE = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+BSD_FILE = """Copyright (c) 2020, A. Writer
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_NOTICE = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful.
+"""
+
+
+def found_licences(spark, texts):
+    rows = licences.scan_licences(table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    return [r.licences for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_wrapped_licence_files_and_headers(spark):
+    texts = [MIT_FILE, BSD_FILE, BSD_FILE + BSD_ENDORSEMENT, GPL_NOTICE.format(":", ",", 3), GPL_NOTICE.format(";", ";", 2)]
+    assert found_licences(spark, texts) == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["GPL-3.0-or-later"], ["GPL-2.0-or-later"]]
+
+
 def test_empty_documents_table(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)

@@ -21,8 +21,10 @@ SENTENCES = {
     "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "gpl3-name": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-free": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "version2-later": "either version 2 of the license or at your option any later version",
+    "version3-later": "either version 3 of the license or at your option any later version",
     "cc-by-nc-name": "licensed under cc by nc 4 0",
     "cc-by-name": "licensed under cc by 4 0",
     "cc-by-sa-name": "licensed under cc by sa 4 0",
@@ -41,7 +43,8 @@ RULES = [
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("GPL-3.0", ["gpl3-name"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version3-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version2-later"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
     ("CC-BY-4.0", ["cc-by-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
@@ -54,6 +57,12 @@ TWO_CLAUSE = ("BSD-2-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary"]
 STEMS = "licen|permission|redistribut|gnu general|cc by|permitted"
 
 
+# A mark before white space, or a line without letters or digits.
+SENTENCE_END = r"[.:;]+(?:\s+|$)|\n[^\p{L}\p{N}]*\n"
+# Copyright lines are sentences of their own, also right above the text of a licence.
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:(?:copyright|c\)).*\d{4}.*|all rights reserved[^\p{L}\p{N}\n]*)$"
+
+
 def sentence_ids(text: Column, boundary: str) -> Column:
     """Identifiers of the known sentences between boundaries, in order."""
     def normal(sentence: Column) -> Column:
@@ -61,7 +70,7 @@ def sentence_ids(text: Column, boundary: str) -> Column:
         return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    return F.filter(F.transform(F.split(text, boundary), lambda s: known[normal(s)]), lambda name: name.isNotNull())
+    return F.filter(F.transform(F.split(F.regexp_replace(text, COPYRIGHT_LINE, "\n$0\n"), boundary), lambda s: known[normal(s)]), lambda name: name.isNotNull())
 
 
 def licences_in(ids: Column) -> Column:
@@ -76,14 +85,15 @@ def licences_in(ids: Column) -> Column:
 def scan_licences(documents: DataFrame) -> DataFrame:
     """All columns of documents plus ``licence_sentences`` and ``licences``.
 
-    Sentences end at a full stop, colon or semicolon before white space, and a text is
-    read twice: once with line feeds as white space, for wrapped licence texts, and once
-    with line feeds as sentence ends, for one-line notices below unfinished lines.
+    Sentences end at a full stop, colon or semicolon before white space and at blank
+    lines, and a text is read twice: once with other line feeds as white space, for wrapped
+    licence texts, and once with all line feeds as sentence ends, for one-line notices
+    below unfinished lines.
     ``licence_sentences`` is the longer of the two identifier sequences (ties: the
     first), ``licences`` what either of them matches. Null and empty texts give empty arrays.
     """
     text = F.col("text")
-    wrapped, lines = (sentence_ids(text, b) for b in (r"[.:;]+(?:\s+|$)", r"[.:;]+(?:\s+|$)|\n"))
+    wrapped, lines = (sentence_ids(text, b) for b in (SENTENCE_END, rf"{SENTENCE_END}|\n"))
     none = F.array().cast("array<string>")
     base = documents.drop("licence_sentences", "licences")
     maybe = F.coalesce(F.lower(text).rlike(STEMS), F.lit(False))
