@@ -265,6 +265,27 @@ def test_wrapped_licence_files_and_headers(spark):
     assert found_licences(spark, texts) == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["GPL-3.0-or-later"], ["GPL-2.0-or-later"]]
 
 
+def test_short_notices_in_their_usual_wordings(spark):
+    expected = {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "Dual-licensed under either of Apache License, Version 2.0 or MIT license at your option": ["Apache-2.0", "MIT"],
+        "This software is released under the GNU GPLv3+.": ["GPL-3.0-or-later"],
+        "Our code is licensed under the GNU GPL version 2\nor any later version.": ["GPL-2.0-or-later"],
+        "This library is distributed under the terms of the LGPL v2.1.": ["LGPL-2.1"],
+        "Licensed under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */": ["MPL-2.0"],
+        "This file is available under the ISC license.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This dataset is released into the public domain under CC0 1.0 Universal.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Licensed under CC-BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nHow to Apply These Terms to Your New Programs\n\n" + GPL_NOTICE.format(":", ",", 3): ["GPL-3.0"],
+        "This is not licensed under the MIT License.": [],
+    }
+    assert dict(zip(expected, found_licences(spark, expected))) == expected
+
+
 def test_empty_documents_table(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
