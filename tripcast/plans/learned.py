@@ -81,19 +81,24 @@ def neural_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def additive(run: Run, alpha: float = 1.0, cutoff=CUTOFF) -> DataFrame:
+    """The additive model of each borough's total demand."""
+    return additive_rows(run.feature_table.withColumnRenamed("num_txns_all", "y"), KEYS, alpha, cutoff)
+
+
+def additive_rows(features: DataFrame, keys: list[str], alpha: float = 1.0, cutoff=CUTOFF) -> DataFrame:
     """Trend with changepoints, daily/weekly/yearly Fourier seasonality and the weekly lag
-    mean as regressor, fitted per borough by penalised least squares on every complete
+    mean as regressor, fitted per series by penalised least squares on every complete
     hour before the cutoff, forecasting every hour."""
-    s = run.feature_table.select(*KEYS, "timestamp_hour", F.col("num_txns_all").alias("y"), "rolling_avg_w1_w4_lags")
+    s = features.select(*keys, "timestamp_hour", "y", "rolling_avg_w1_w4_lags")
     lo = s.agg(F.min("timestamp_hour")).first()[0]
     span = (dt.datetime.fromisoformat(cutoff) - lo).total_seconds() / 3600.0
     d = s.withColumn("split", F.when(F.col("timestamp_hour") < F.lit(cutoff).cast("timestamp_ntz"), "train").otherwise("test"))
     d = d.withColumn("fv", L.additive_design(d, lo, span, regressors=["rolling_avg_w1_w4_lags"]))
     d = d.where(F.col("rolling_avg_w1_w4_lags").isNotNull())
-    coefs = M.ridge_fit(d.where(F.col("split") == "train"), KEYS, alpha)
-    pred = M.linear_predict(d, coefs, KEYS)
+    coefs = M.ridge_fit(d.where(F.col("split") == "train"), keys, alpha)
+    pred = M.linear_predict(d, coefs, keys)
     return pred.where(F.col("timestamp_hour") >= F.lit(START).cast("timestamp_ntz")).select(
-        *KEYS, "timestamp_hour", "split", F.lit(ADDITIVE_NAME).alias("model"), "y", "yhat")
+        *keys, "timestamp_hour", "split", F.lit(ADDITIVE_NAME).alias("model"), "y", "yhat")
 
 
 def additive_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -106,18 +111,18 @@ def validation_rows(rows: DataFrame, cutoff=CUTOFF, hours: int = VALIDATION_HOUR
                       & (F.col("timestamp_hour") < c) & F.col("yhat").isNotNull())
 
 
-def garch_correction(base: DataFrame, held_out: DataFrame, orders=((1, 1), (1, 2), (2, 1), (2, 2))):
-    """Fit GARCH orders to each borough's validation residuals, keep the least AIC, and
+def garch_correction(base: DataFrame, held_out: DataFrame, orders=((1, 1), (1, 2), (2, 1), (2, 2)), keys=KEYS):
+    """Fit GARCH orders to each series' validation residuals, keep the least AIC, and
     shift every forecast by that model's one-step mean; returns (rows, chosen fits).
 
     ``held_out`` are forecasts of the same model trained only on hours before the
     validation weeks, so the residuals are those of hours that it has not seen."""
-    resid = validation_rows(held_out).select(*KEYS, "timestamp_hour", (F.col("y") - F.col("yhat")).alias("e"))
-    fits = L.garch_grid(resid, KEYS, orders)
-    best = fits.groupBy(*KEYS).agg(F.min_by(F.struct("p", "q", "mu", "next_variance", "aic"), F.struct("aic", "p", "q")).alias("b"))
-    best = cut_lineage(best.select(*KEYS, "b.*"))
-    j = base.join(best, KEYS, "left")
-    rows = j.select(*KEYS, "timestamp_hour", "split", F.concat(F.col("model"), F.lit(" + GARCH")).alias("model"), "y",
+    resid = validation_rows(held_out).select(*keys, "timestamp_hour", (F.col("y") - F.col("yhat")).alias("e"))
+    fits = L.garch_grid(resid, keys, orders)
+    best = fits.groupBy(*keys).agg(F.min_by(F.struct("p", "q", "mu", "next_variance", "aic"), F.struct("aic", "p", "q")).alias("b"))
+    best = cut_lineage(best.select(*keys, "b.*"))
+    j = base.join(best, keys, "left")
+    rows = j.select(*keys, "timestamp_hour", "split", F.concat(F.col("model"), F.lit(" + GARCH")).alias("model"), "y",
                     (F.col("yhat") + F.coalesce(F.col("mu"), F.lit(0.0))).alias("yhat"),
                     F.col("next_variance").alias("variance_forecast"))
     return rows, best
@@ -263,29 +268,50 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return board
 
 
-def ride_type_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """The model comparison for every borough and ride-type series in one job: naive and
-    moving-average baselines, ridge, neural network and additive model per series."""
-    from tripcast.plans.features import per_type_feature_table
+def ride_type_forecasts(feats: DataFrame, trees: int = 300, rounds: int = 300) -> DataFrame:
+    """Every forecaster's rows for each borough and ride-type series of a feature table.
 
+    The models and settings are those of the comparison of total series; each model fits
+    all series as groups of one job.
+    """
     keys = ["PUBorough", "ride_type"]
-    feats = cut_lineage(per_type_feature_table(spark, root))
     split = M.time_split(feats.withColumnRenamed("y", "num_txns_all"), START, CUTOFF)
     z = cut_lineage(M.standardize(split.withColumn("fv", M.feature_vector()), keys, len(CALENDAR_COLUMNS) + len(PER_TYPE_LAGS) + len(STAT_COLUMNS)))
     zi = z.withColumnRenamed("num_txns_all", "y")
     coefs = M.ridge_fit(zi.where(F.col("split") == "train"), keys, 10.0)
     ridge = M.linear_predict(zi, coefs, keys).select(*keys, "timestamp_hour", "split", F.lit(RIDGE).alias("model"), "y", "yhat")
-    nn = L.neural_forecast(zi, keys)
     series = feats.select(*keys, "timestamp_hour", "y")
     naive = M.label_split(M.seasonal_naive(series, keys, 168), START, CUTOFF).select(
         *keys, "timestamp_hour", "split", F.lit("Naive (W-1)").alias("model"), "y", "yhat")
     avg = M.label_split(feats, START, CUTOFF).select(*keys, "timestamp_hour", "split", F.lit("Moving Average (W1-W4)").alias("model"),
                                                     "y", F.col("rolling_avg_w1_w4_lags").alias("yhat"))
-    fc = naive.unionByName(avg).unionByName(ridge).unionByName(nn)
-    aligned = cut_lineage(E.align(fc, series, keys))
-    board = E.leaderboard(aligned, keys)
+    add = cut_lineage(additive_rows(feats, keys))
+    parts = [
+        avg,
+        ridge,
+        # one round at full rate is a single regression tree
+        T.boosted_forecast(zi, keys, DT_NAME, rounds=1, rate=1.0, depth=10),
+        cut_lineage(T.forest_forecast(zi, keys, RF_NAME, trees, depth=6)),
+        cut_lineage(T.boosted_forecast(zi, keys, GBT_NAME, rounds, rate=0.1, depth=5)),
+        L.neural_forecast(zi, keys),
+        add,
+        garch_correction(add, additive_rows(feats, keys, cutoff=VALIDATION_START), keys=keys)[0].drop("variance_forecast"),
+    ]
+    out = naive
+    for p in parts:
+        out = out.unionByName(p)
+    return out
+
+
+def ride_type_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The full model comparison for every borough and ride-type series in one job."""
+    from tripcast.plans.features import per_type_feature_table
+
+    keys = ["PUBorough", "ride_type"]
+    feats = cut_lineage(per_type_feature_table(spark, root))
+    aligned = cut_lineage(E.align(ride_type_forecasts(feats), feats.select(*keys, "timestamp_hour", "y"), keys))
+    board = cut_lineage(E.leaderboard(aligned, keys))
     out = job_dir(spark, "ride_type_leaderboard")
-    board = cut_lineage(board)
     board.repartition("PUBorough").write.mode("overwrite").option("header", True).partitionBy("PUBorough").csv(out)
     return board
 
