@@ -47,3 +47,17 @@ def with_fields(df: DataFrame, *fields: tuple[str, str]) -> StructType:
     for name, kind in fields:
         added = added.add(name, kind)
     return StructType([*df.schema.fields, *added.fields])
+
+
+def stored_by_block(df: DataFrame, name: str) -> DataFrame:
+    """Write df once, dealt by its column ``block``, and continue from the stored rows.
+
+    Tables stored like this are joined on ``block`` where they lie, without moving rows.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    table = f"{name}_{path.rstrip('/').rsplit('/', 1)[-1]}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(parts, "block").write.bucketBy(parts, "block").sortBy("block")
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
