@@ -65,5 +65,6 @@ def test_equals_plain_removal(spark, monkeypatch, block_bytes, sorted_bytes):
 
 def test_equal_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "abcdefgh" * 20), (1, "abcdefgh" * 20)], "doc_id long, text string")
+    assert [r.n_removed for r in R.remove_repeated_passages(docs.limit(1)).collect()] == [152]
     assert sorted(r.n_removed for r in R.remove_repeated_passages(docs).collect()) == [152, 160]
     assert R.remove_repeated_passages(docs.limit(0)).collect() == []

@@ -58,8 +58,12 @@ def in_blocks(documents: DataFrame) -> DataFrame:
     return stored_by_block(texts.mapInArrow(pack, "block long, ids array<long>, ends array<long>, text binary"), "text_blocks")
 
 
-def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(name, place, passages): runs of neighbouring passages with the same name, none across documents."""
+def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(name, place, passages, twice): runs of neighbouring passages with the same name, none across documents.
+
+    ``twice`` tells whether the gram that gives the name stands more than once in the run;
+    only then can a run repeat a passage of its own.
+    """
     begins = np.append(0, ends[:-1])
     long = ends - begins >= length
     inside = np.zeros(len(text) + 1, np.int8)
@@ -70,12 +74,12 @@ def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
     grams, found = length - GRAM + 1, []
     for first in range(0, len(text), HASHED_AT_ONCE):
         count = min(HASHED_AT_ONCE, len(text) - first)
-        smallest = np.zeros(count + grams - 1, np.uint64)
+        hashes = np.zeros(count + grams - 1, np.uint64)
         for part in range(0, GRAM, 8):
-            smallest ^= np.ndarray(len(smallest), "<u8", padded, first + part, 1)
-            smallest *= np.uint64(0x9E3779B97F4A7C15)
-            smallest ^= smallest >> np.uint64(29)
-        width = 1
+            hashes ^= np.ndarray(len(hashes), "<u8", padded, first + part, 1)
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(29)
+        smallest, width = hashes, 1
         while width < grams:
             step = min(width, grams - width)
             smallest = np.minimum(smallest[:-step], smallest[step:])
@@ -83,9 +87,12 @@ def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
         here = inside[first:first + count]
         starts = np.append(0, np.flatnonzero((smallest[1:] != smallest[:-1]) | (here[1:] != here[:-1])) + 1)
         lengths = np.diff(starts, append=count)
-        kept = here[starts]
-        found.append((smallest[starts[kept]].view(np.int64), starts[kept] + first, lengths[kept]))
-    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        starts, lengths = starts[here[starts]], lengths[here[starts]]
+        name, window = smallest[starts], np.arange(grams)
+        leftmost = (hashes[starts[:, None] + window] == name[:, None]).argmax(axis=1)
+        rightmost = grams - 1 - (hashes[(starts + lengths - 1)[:, None] + window[::-1]] == name[:, None]).argmax(axis=1)
+        found.append((name.view(np.int64), starts + first, lengths, leftmost != rightmost + lengths - 1))
+    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
 
 
 def repeated_names(blocks: DataFrame, length: int) -> DataFrame:
@@ -94,7 +101,9 @@ def repeated_names(blocks: DataFrame, length: int) -> DataFrame:
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, ends, text in zip(batch.column("block").to_pylist(), batch.column("ends"), batch.column("text")):
-                own, times = np.unique(stretches(text.as_py(), ends.values.to_numpy(), length)[0], return_counts=True)
+                name, _, _, twice = stretches(text.as_py(), ends.values.to_numpy(), length)
+                own, place, times = np.unique(name, return_inverse=True, return_counts=True)
+                times += np.bincount(place, twice, len(own)).astype(int)
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), number)), pa.array(times > 1)], names=["name", "block", "twice"])
 
     rows = blocks.select("block", "ends", "text").mapInArrow(names, "name long, block long, twice boolean")
@@ -110,7 +119,7 @@ def repeated_stretches(blocks: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for number, ids, ends, text, names in zip(batch.column("block").to_pylist(), *(batch.column(c) for c in ("ids", "ends", "text", "names"))):
                 text, ends = text.as_py(), ends.values.to_numpy()
-                name, at, passages = stretches(text, ends, length)
+                name, at, passages, _ = stretches(text, ends, length)
                 again = np.isin(name, names.values.to_numpy())
                 name, at, passages = name[again], at[again], passages[again]
                 pieces = pa.array([text[a:b] for a, b in zip(at.tolist(), (at + passages + length - 1).tolist())], pa.binary())
