@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,14 @@ def test_histogram_packing_is_complete_and_tight():
     assert pack_histogram(np.zeros(101, np.int64), 100) == []
 
 
+@pytest.mark.parametrize("capacity", [1000, 1001])
+def test_packing_finds_the_optimum_where_best_fit_does_not(capacity):
+    # 6,000 bins of 510 + 260 + 230 and 3,000 of 270 + 270 + 230 + 230; no bin of 1001 can be full
+    counts = np.zeros(capacity + 1, np.int64)
+    counts[[510, 260, 230, 270]] = [6000, 6000, 12_000, 6000]
+    assert sum(bins for _, bins in pack_histogram(counts, capacity)) == 9000
+
+
 def test_source_targets_and_copies(docs):
     assert mixing.target_sizes([100, 100, 100], [3, 1, 2], 450, 2.0) == [200.0, 250 / 3, 500 / 3]
     assert mixing.target_sizes([0, 10], [1, 1], 15, 2.0) == [0.0, 15.0]
@@ -139,6 +148,13 @@ def test_source_targets_and_copies(docs):
     assert rows == mixing.mix_sources(docs).collect()
 
 
+def test_texts_are_labelled_in_bounded_portions():
+    texts = ["a" * 10, None, "b" * 600_000, "", "é" * 300_000, "c" * 199_990, "d" * 11]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    parts = [p.column("text").to_pylist() for p in language.portions(batch)]
+    assert sum(parts, []) == texts and [len(p) for p in parts] == [2, 1, 3, 1]
+
+
 def test_language_of_held_out_and_empty_texts(spark):
     english, german = "the house and this garden with that river".split(), "das haus und der garten mit dem fluss nicht".split()
     rng = np.random.default_rng(3)

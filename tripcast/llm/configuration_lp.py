@@ -74,10 +74,12 @@ def pack_histogram(counts: np.ndarray, capacity: int, rounds: int = 500, step: f
     for configuration, amount in sorted(fractional_cover(left, capacity, rounds, step).items(), key=lambda x: (-x[1], x[0])):
         used, times = np.unique(configuration, return_counts=True)
         whole = min(int(amount + 1e-9), int((left[used] // times).min()))
-        if whole and sum(configuration) == capacity:
+        if whole:
             packed.append((configuration, whole))
             left[used] -= whole * times
-    return packed + best_fit(left, capacity)
+    plain = best_fit(counts, capacity)
+    packed += best_fit(left, capacity)
+    return min(packed, plain, key=lambda bins: sum(n for _, n in bins))
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[Configuration, int]]:
