@@ -5,12 +5,9 @@ the full model comparison."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -21,11 +18,12 @@ from tripcast.operators import evaluation as E
 from tripcast.operators import forecasting as M
 from tripcast.operators import models as L
 from tripcast.operators import tree_ensembles as T
+from tripcast.operators import tuning as U
 from tripcast.operators.features import CALENDAR_COLUMNS, HOUR_AHEAD_LAGS, PER_TYPE_LAGS, STAT_COLUMNS
 from tripcast.plans.modelling import (
     CUTOFF, FEATURE_NAMES, KEYS, RIDGE, START, Run, average_rows, log_run, naive_rows, ridge_model,
 )
-from tripcast.plans.workspace import cut_lineage, job_dir
+from tripcast.plans.workspace import cut_lineage, job_dir, lasting_dir
 
 DT_NAME, RF_NAME, GBT_NAME, NN_NAME = "Decision Tree", "Random Forest", "Boosted Trees", "Neural Network"
 ADDITIVE_NAME = "Additive Trend + Seasonality"
@@ -33,21 +31,26 @@ VALIDATION_HOURS = 336
 VALIDATION_START = (dt.datetime.fromisoformat(CUTOFF) - dt.timedelta(hours=VALIDATION_HOURS)).isoformat()
 
 
-def _model_input(run: Run) -> DataFrame:
+# settings of the tree ensembles unless a job tunes them
+FOREST = {"trees": 300, "depth": 6}
+BOOSTED = {"rounds": 300, "rate": 0.1, "depth": 5}
+
+
+def model_input(run: Run) -> DataFrame:
     return run.scaled.withColumnRenamed("num_txns_all", "y")
 
 
 def decision_tree(run: Run, max_depth: int = 10, min_leaf: int = 1):
-    return L.fit_per_series(_model_input(run), KEYS, lambda: DecisionTreeRegressor(
+    return L.fit_per_series(model_input(run), KEYS, lambda: DecisionTreeRegressor(
         labelCol="y", maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=64, seed=42), DT_NAME)
 
 
-def random_forest(run: Run, trees: int = 300, max_depth: int = 6) -> DataFrame:
-    return T.forest_forecast(_model_input(run), KEYS, RF_NAME, trees, max_depth)
+def random_forest(run: Run) -> DataFrame:
+    return T.forest_forecast(model_input(run), KEYS, RF_NAME, **FOREST)
 
 
-def boosted_trees(run: Run, rounds: int = 300, rate: float = 0.1, max_depth: int = 5) -> DataFrame:
-    return T.boosted_forecast(_model_input(run), KEYS, GBT_NAME, rounds, rate, max_depth)
+def boosted_trees(run: Run) -> DataFrame:
+    return T.boosted_forecast(model_input(run), KEYS, GBT_NAME, **BOOSTED)
 
 
 def decision_tree_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +70,12 @@ def boosted_trees_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ten most important features of each borough's random forest."""
-    imp = T.forest_importances(_model_input(Run(spark, root)), KEYS, FEATURE_NAMES, trees=300, depth=6, top=top)
+    imp = T.forest_importances(model_input(Run(spark, root)), KEYS, FEATURE_NAMES, trees=300, depth=6, top=top)
     return imp.select(*KEYS, F.lit(RF_NAME).alias("model"), "rank", "feature", "importance")
 
 
 def neural(run: Run):
-    return L.neural_forecast(_model_input(run), KEYS)
+    return L.neural_forecast(model_input(run), KEYS)
 
 
 def neural_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -139,72 +142,24 @@ def garch_residual_correction(spark: SparkSession, root: str) -> DataFrame:
 # Seeded search over model settings
 
 
-def _ridge_trials(fit_rows: DataFrame, alphas: list[float]) -> DataFrame:
-    """Validation RMSE of every ridge alpha per borough: one Gram matrix per borough,
-    one solve per alpha."""
-    schema = "PUBorough string, trial int, alpha double, val_rmse double"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.vstack(pdf["fv"].to_numpy()).astype(float)
-        y = pdf["y"].to_numpy(dtype=float)
-        fit = (pdf["role"] == "fit").to_numpy()
-        xf, yf = x[fit], y[fit]
-        xm, ym = xf.mean(axis=0), yf.mean()
-        g, r = (xf - xm).T @ (xf - xm), (xf - xm).T @ (yf - ym)
-        out = []
-        for i, a in enumerate(alphas):
-            b = np.linalg.solve(g + a * np.eye(len(xm)), r)
-            pred = ym + (x[~fit] - xm) @ b
-            out.append((pdf["PUBorough"].iloc[0], i, a, float(np.sqrt(np.mean((y[~fit] - pred) ** 2)))))
-        return pd.DataFrame(out, columns=["PUBorough", "trial", "alpha", "val_rmse"])
-
-    return fit_rows.groupBy("PUBorough").applyInPandas(run, schema)
-
-
-def hyperparameter_search(spark: SparkSession, root: str, n_ridge: int = 40, n_tree: int = 4, n_boost: int = 3,
-                          seed: int = 42) -> DataFrame:
-    """Seeded random search per borough scored by RMSE on the last two weeks before the
-    cutoff (never the test month): ridge alpha, tree depth and leaf size, boosting rate.
-    Returns every trial with its settings, score and whether it was chosen."""
-    run = Run(spark, root)
-    rng = np.random.default_rng(seed)
-    c = F.lit(CUTOFF).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(VALIDATION_HOURS))
-    train = _model_input(run).where(F.col("split") == "train").withColumn(
-        "role", F.when(F.col("timestamp_hour") < c, "fit").otherwise("validate"))
-    alphas = [float(10 ** v) for v in rng.uniform(-5, 5, n_ridge)]
-    ridge = _ridge_trials(train, alphas).select(
-        "PUBorough", F.lit(RIDGE).alias("model"), "trial",
-        F.create_map(F.lit("alpha"), F.format_string("%.6g", "alpha")).alias("params"), "val_rmse")
-    fit = train.where(F.col("role") == "fit").withColumn("split", F.lit("train"))
-    val = train.where(F.col("role") == "validate")
-    parts = [ridge]
-    tree_space = [(int(rng.integers(3, 21)), int(rng.integers(1, 21))) for _ in range(n_tree)]
-    boost_space = [float(10 ** rng.uniform(-3, math.log10(0.5))) for _ in range(n_boost)]
-    for i, (depth, leaf) in enumerate(tree_space):
-        rows, _ = L.fit_per_series(fit.unionByName(val.withColumn("split", F.lit("test"))), KEYS,
-                                   lambda d=depth, lf=leaf: DecisionTreeRegressor(labelCol="y", maxDepth=d, minInstancesPerNode=lf, seed=42),
-                                   DT_NAME)
-        parts.append(_trial_scores(rows, DT_NAME, i, {"max_depth": str(depth), "min_leaf": str(leaf)}))
-    for i, rate in enumerate(boost_space):
-        rows, _ = L.fit_per_series(fit.unionByName(val.withColumn("split", F.lit("test"))), KEYS,
-                                   lambda r=rate: GBTRegressor(labelCol="y", maxIter=50, stepSize=r, maxDepth=5, seed=42),
-                                   GBT_NAME)
-        parts.append(_trial_scores(rows, GBT_NAME, i, {"rate": f"{rate:.6g}", "rounds": "50"}))
-    trials = parts[0]
-    for p in parts[1:]:
-        trials = trials.unionByName(p)
-    trials = cut_lineage(trials)
-    best = trials.groupBy("PUBorough", "model").agg(F.min_by("trial", F.struct("val_rmse", "trial")).alias("best"))
-    return trials.join(best, ["PUBorough", "model"]).select(
-        "PUBorough", "model", "trial", "params", "val_rmse", (F.col("trial") == F.col("best")).alias("chosen"))
+SEARCHED = {U.RIDGE: RIDGE, U.TREE: DT_NAME, U.BOOSTED: GBT_NAME}
+
 
+def hyperparameter_search(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Tuned forecasts of every train and test hour per borough and model.
 
-def _trial_scores(rows: DataFrame, model: str, trial: int, params: dict[str, str]) -> DataFrame:
-    v = rows.where(F.col("split") == "test")
-    e = F.col("y") - F.col("yhat")
-    pm = F.create_map(*[x for k, val in params.items() for x in (F.lit(k), F.lit(val))])
-    return v.groupBy("PUBorough").agg(F.sqrt(F.avg(e * e)).alias("val_rmse")).select(
-        "PUBorough", F.lit(model).alias("model"), F.lit(trial).alias("trial"), pm.alias("params"), "val_rmse")
+    100 ridge penalties, 100 tree sizes and 60 boosting rates are tried on the two weeks
+    before the cutoff (never the test month). The best setting of each kind is fitted again
+    on all train hours; its forecasts carry the settings and their validation error. All
+    trials are stored in a table of their own.
+    """
+    data = model_input(Run(spark, root))
+    path = job_dir(spark, "hyperparameter_trials")
+    U.try_settings(data, KEYS, U.draw_trials(seed=seed), VALIDATION_START).write.parquet(path)
+    best = cut_lineage(U.best_settings(spark.read.parquet(path), KEYS))
+    name = F.create_map(*[F.lit(x) for pair in SEARCHED.items() for x in pair])[F.col("kind")]
+    return (U.refit_forecast(data, KEYS, best).join(best, [*KEYS, "kind"])
+            .select(*KEYS, "timestamp_hour", "split", name.alias("model"), F.col("setting").alias("params"), "val_rmse", "y", "yhat"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -352,48 +307,30 @@ def pooled_zone_forecast(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataF
                        "y", F.col("prediction").alias("yhat"))
 
 
-def hour_ahead_boosted_experiment(spark: SparkSession, root: str, rates=(0.1, 0.3), rounds: int = 60) -> DataFrame:
-    """Boosted trees on the hour-ahead feature table: learning rate tuned on the two weeks
-    before the cutoff, refitted on all training hours, scored on the test month; the
-    models are stored, importances ranked and the run appended to an experiment log.
-    Returns the test-month metrics of the chosen model per borough."""
+def hour_ahead_boosted_experiment(spark: SparkSession, root: str, trials: int = 100, rounds: int = 300, log_path: str | None = None) -> DataFrame:
+    """Boosted trees on the hour-ahead feature table, with the rate tuned per borough.
+
+    Rates are tried on the two weeks before the cutoff; the best one is fitted again on all
+    train hours and scored on the test month. The trees and their importances are stored,
+    and the run is added to the experiment log of the data root (or at ``log_path``).
+    Returns the test-month metrics and the chosen rate per borough.
+    """
     from tripcast.plans.features import feature_table_hour_ahead
 
-    n_feat = len(CALENDAR_COLUMNS) + len(HOUR_AHEAD_LAGS) + len(STAT_COLUMNS)
+    names = M.feature_names(HOUR_AHEAD_LAGS)
     feats = cut_lineage(feature_table_hour_ahead(spark, root))
     split = M.time_split(feats, START, CUTOFF).withColumn("fv", M.feature_vector())
-    z = cut_lineage(M.standardize(split, KEYS, n_feat)).withColumnRenamed("num_txns_all", "y")
-    c = F.lit(CUTOFF).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(VALIDATION_HOURS))
-    train = z.where(F.col("split") == "train")
-    tune = train.withColumn("split", F.when(F.col("timestamp_hour") < c, "train").otherwise("test"))
-    scores = []
-    for rate in rates:
-        rows, _ = L.fit_per_series(tune, KEYS, lambda r=rate: GBTRegressor(labelCol="y", maxIter=rounds, stepSize=r, maxDepth=5, seed=42), GBT_NAME)
-        v = rows.where(F.col("split") == "test")
-        scores.append(v.groupBy(*KEYS).agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("rmse")).withColumn("rate", F.lit(rate)))
-    s = scores[0]
-    for x in scores[1:]:
-        s = s.unionByName(x)
-    best = {r["PUBorough"]: r["rate"] for r in s.groupBy(*KEYS).agg(F.min_by("rate", F.struct("rmse", "rate")).alias("rate")).collect()}
-    parts, models = [], {}
-    for b, rate in best.items():
-        rows, m = L.fit_per_series(z.where(F.col("PUBorough") == b), KEYS,
-                                   lambda r=rate: GBTRegressor(labelCol="y", maxIter=rounds, stepSize=r, maxDepth=5, seed=42), GBT_NAME)
-        parts.append(rows)
-        models.update(m)
-    fc = parts[0]
-    for p in parts[1:]:
-        fc = fc.unionByName(p)
-    names = [*CALENDAR_COLUMNS, *[f"lag_{k}" for k in sorted(set(HOUR_AHEAD_LAGS))], *STAT_COLUMNS]
+    data = cut_lineage(M.standardize(split, KEYS, len(names))).withColumnRenamed("num_txns_all", "y")
+    tried = U.try_settings(data, KEYS, U.draw_trials(ridge=0, tree=0, boosted=trials, rounds=rounds), VALIDATION_START)
+    rates = cut_lineage(U.best_settings(tried, KEYS).select(*KEYS, F.col("setting")["rate"].alias("rate")))
     model_dir = job_dir(spark, "hour_ahead_models")
-    for key, m in models.items():
-        m.write().overwrite().save(os.path.join(model_dir, "_".join(key)))
-    imp = cut_lineage(L.importances(models, KEYS, names, spark, 10))
-    imp.write.mode("overwrite").parquet(os.path.join(model_dir, "_importances"))
-    aligned = cut_lineage(E.align(fc, feats.select(*KEYS, "timestamp_hour", F.col("num_txns_all").alias("y")), KEYS))
+    (T.boosted_nodes(data.join(rates, KEYS), KEYS, rounds, F.col("rate"), U.BOOSTED_DEPTH)
+     .write.parquet(os.path.join(model_dir, "nodes")))
+    nodes = spark.read.parquet(os.path.join(model_dir, "nodes"))
+    T.importances(nodes, KEYS, names, 10).write.parquet(os.path.join(model_dir, "importances"))
+    forecasts = T.tree_forecast(data, nodes, KEYS, GBT_NAME, mean=False)
+    aligned = cut_lineage(E.align(forecasts, feats.select(*KEYS, "timestamp_hour", F.col("num_txns_all").alias("y")), KEYS))
     board = cut_lineage(E.leaderboard(aligned, KEYS))
-    params = {GBT_NAME: {"rounds": str(rounds), "max_depth": "5"}}
-    log_run(spark, board, job_dir(spark, "experiment_log"), {GBT_NAME: model_dir}, params, {GBT_NAME: names})
-    rate_rows = spark.createDataFrame([(b, float(r)) for b, r in best.items()], "PUBorough string, rate double")
-    return board.join(rate_rows, KEYS, "left")
-
+    params = {GBT_NAME: {"rounds": str(rounds), "max_depth": str(U.BOOSTED_DEPTH)}}
+    log_run(spark, board, log_path or lasting_dir(spark, "experiment_log", root), {GBT_NAME: model_dir}, params, {GBT_NAME: names})
+    return board.join(rates, KEYS, "left")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import evaluation as E
 from tripcast.operators import forecasting as M
-from tripcast.operators.features import CALENDAR_COLUMNS, PER_TYPE_LAGS, STAT_COLUMNS, TOTAL_LAGS
+from tripcast.functions.calendar import holiday_calendar
+from tripcast.operators.features import CALENDAR_COLUMNS, PER_TYPE_LAGS, STAT_COLUMNS, TOTAL_LAGS, build_features
 from tripcast.plans import context
 from tripcast.plans.workspace import cut_lineage, job_dir, lasting_dir
 
@@ -294,3 +295,40 @@ def zone_baseline_leaderboard(spark: SparkSession, root: str, cutoff=CUTOFF) ->
         (F.avg(F.when(F.col("y") != 0, F.abs(e / F.col("y")))) * 100.0).alias("mape"),
         F.count_if(F.col("y") == 0).alias("n_zero_skipped"),
     )
+
+
+def next_day_features(series: DataFrame, holidays: DataFrame, hours: int = 24) -> DataFrame:
+    """Feature-table rows of the hours after the end of gap-free series (PUBorough, timestamp_hour, y).
+
+    No lag is shorter than a day, so only known demand enters the first 24 hours. The
+    series runs on for another day, which the flags of the following day need.
+    """
+    ends = series.groupBy(*KEYS).agg(F.max("timestamp_hour").alias("end"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(hours + 24))).alias("ahead")
+    unknown = ends.select(*KEYS, "end", ahead).select(*KEYS, (F.col("end") + F.make_dt_interval(F.lit(0), F.col("ahead"))).alias("timestamp_hour"),
+                                                     F.lit(None).cast("double").alias("y"), F.col("ahead").alias("_ahead"))
+    longer = series.select(*KEYS, "timestamp_hour", F.col("y").cast("double").alias("y"), F.lit(0).alias("_ahead")).unionByName(unknown)
+    known = build_features(longer.drop("_ahead"), KEYS, holidays, TOTAL_LAGS)
+    new = unknown.where(F.col("_ahead") <= hours).select(*KEYS, "timestamp_hour")
+    return known.join(new, [*KEYS, "timestamp_hour"], "left_semi").withColumnRenamed("y", "num_txns_all")
+
+
+def next_day_forecast(spark: SparkSession, root: str, alpha: float = 10.0) -> DataFrame:
+    """The 24 hours after the data's end per borough, by the model with the least test error there.
+
+    Ridge regression is fitted again on all complete rows up to the end of the data.
+    """
+    run = Run(spark, root)
+    winner = E.best_model(E.leaderboard(run.aligned, KEYS), KEYS).where("metric = 'rmse'").select(*KEYS, "model")
+    last = run.total_series.agg(F.max("timestamp_hour")).first()[0]
+    years = context.file_years(spark, root).unionByName(spark.createDataFrame([(last.year,), ((last + dt.timedelta(days=2)).year,)], "year int"))
+    new = next_day_features(run.total_series, holiday_calendar(years))
+    rows = (run.feature_table.withColumn("split", F.lit("train")).select(*SPLIT_COLUMNS)
+            .unionByName(new.withColumn("split", F.lit("test")).select(*SPLIT_COLUMNS)))
+    z = cut_lineage(M.standardize(M.complete_inputs(rows).withColumn("fv", M.feature_vector()), KEYS, N_FEATURES))
+    refitted = ridge_model(z, alpha)[0].where("split = 'test'").select(*KEYS, "timestamp_hour", F.col("yhat").alias("ridge"))
+    week_before = F.col("lags")[sorted(set(TOTAL_LAGS)).index(168)]
+    yhat = (F.when(F.col("model") == NAIVE[168], week_before).when(F.col("model") == RIDGE, F.col("ridge"))
+            .when(F.col("model") == MOVING_AVERAGE["weekly"][1], F.col("rolling_avg_w1_w4_lags")))
+    return (new.join(winner, KEYS).join(refitted, [*KEYS, "timestamp_hour"], "left")
+            .select(*KEYS, "timestamp_hour", "model", yhat.alias("yhat")))
