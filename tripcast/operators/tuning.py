@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.operators import tree_ensembles as T
+from tripcast.operators.series import spread
 
 RIDGE, TREE, BOOSTED = "ridge", "tree", "boosted"
 BOOSTED_DEPTH = 5
@@ -119,7 +120,7 @@ def try_settings(data: DataFrame, keys: list[str], trials: list[tuple[int, str,
     rows = (data.where("split = 'train' and y is not null")
             .select(*keys, "timestamp_hour", F.col("y").cast("double").alias("y"), "fv", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
     key_schema = ", ".join(f"`{k}` {data.schema[k].dataType.simpleString()}" for k in keys)
-    return rows.groupBy(*keys, "part").applyInPandas(run, f"{key_schema}, {TRIALS}")
+    return spread(rows, [*keys, "part"], T.GROUP_TASKS).groupBy(*keys, "part").applyInPandas(run, f"{key_schema}, {TRIALS}")
 
 
 def best_settings(tried: DataFrame, keys: list[str]) -> DataFrame:
@@ -155,4 +156,4 @@ def refit_forecast(data: DataFrame, keys: list[str], best: DataFrame) -> DataFra
 
     rows = data.select(*keys, "timestamp_hour", "split", F.col("y").cast("double").alias("y"), "fv").join(best.select(*keys, "kind", "setting"), keys)
     key_schema = ", ".join(f"`{k}` {data.schema[k].dataType.simpleString()}" for k in keys)
-    return rows.groupBy(*keys, "kind").applyInPandas(run, f"{key_schema}, timestamp_hour timestamp_ntz, split string, kind string, y double, yhat double")
+    return spread(rows, [*keys, "kind"], T.GROUP_TASKS).groupBy(*keys, "kind").applyInPandas(run, f"{key_schema}, timestamp_hour timestamp_ntz, split string, kind string, y double, yhat double")
