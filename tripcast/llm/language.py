@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tripcast.llm.common import fold, read_documents
 from tripcast.llm.crf import WORD_OR_BREAK, WordTagger, learn
 
 UNDETERMINED = "und"
+CHARACTERS_AT_ONCE = 500_000
 
 
 def train_tagger(labelled: DataFrame, documents_per_language: int = 200, words_per_document: int = 200) -> WordTagger:
@@ -37,6 +39,18 @@ def train_tagger(labelled: DataFrame, documents_per_language: int = 200, words_p
     return learn([(r["lang"], WORD_OR_BREAK.findall(r["part"].lower())) for r in sample])
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of bounded text; a longer text has a slice of its own."""
+    lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+    start = size = 0
+    for row, length in enumerate(lengths.tolist()):
+        if row > start and size + length > CHARACTERS_AT_ONCE:
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+        size += length
+    yield batch.slice(start)
+
+
 def identify(texts: DataFrame, tagger: WordTagger, keep: list[str]) -> DataFrame:
     """The kept columns plus lang_pred, score and lang_shares of every whole text.
 
@@ -49,7 +63,7 @@ def identify(texts: DataFrame, tagger: WordTagger, keep: list[str]) -> DataFrame
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole)):
             column = batch.column("text").to_pylist()
             counts, shares = np.zeros(len(column), np.int64), np.zeros((len(column), max(len(tagger.labels), 1)))
             if tagger.labels and column:
