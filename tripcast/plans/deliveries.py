@@ -56,7 +56,8 @@ def features_between(spark: SparkSession, cube_path: str, start: dt.datetime, en
     wide = borough_wide(borough_hourly(part)).select("PUBorough", "timestamp_hour", F.col("num_txns_all").alias("y"))
     series = densify(wide, key_table(spark, "PUBorough", MODELLED_BOROUGHS), (lo, hi), ["y"])
     features = build_features(series, ["PUBorough"], holiday_calendar(cube.select("year").distinct()), TOTAL_LAGS)
-    return features.withColumnRenamed("y", "num_txns_all").where(F.col("timestamp_hour").between(F.lit(start), F.lit(end))).select(*FEATURE_COLUMNS)
+    features = features.withColumnRenamed("y", "num_txns_all").withColumn("timestamp_hour", F.col("timestamp_hour").cast("timestamp_ntz"))
+    return features.where(F.col("timestamp_hour").between(F.lit(start), F.lit(end))).select(*FEATURE_COLUMNS)
 
 
 def store_features(features: DataFrame, path: str) -> None:

@@ -331,4 +331,4 @@ def next_day_forecast(spark: SparkSession, root: str, alpha: float = 10.0) -> Da
     yhat = (F.when(F.col("model") == NAIVE[168], week_before).when(F.col("model") == RIDGE, F.col("ridge"))
             .when(F.col("model") == MOVING_AVERAGE["weekly"][1], F.col("rolling_avg_w1_w4_lags")))
     return (new.join(winner, KEYS).join(refitted, [*KEYS, "timestamp_hour"], "left")
-            .select(*KEYS, "timestamp_hour", "model", yhat.alias("yhat")))
+            .select(*KEYS, F.col("timestamp_hour").cast("timestamp_ntz").alias("timestamp_hour"), "model", yhat.alias("yhat")))
