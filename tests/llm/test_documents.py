@@ -148,6 +148,22 @@ def test_source_targets_and_copies(docs):
     assert rows == mixing.mix_sources(docs).collect()
 
 
+def test_small_sources_meet_their_targets(spark):
+    lengths = np.random.default_rng(5).integers(50, 250, 400)
+    sources = [None, "a", "b", "c", "d", "e", "f", "g"]
+    mixed = mixing.mix_sources(table(spark, [(i, "w " * int(n), "en", sources[i % 8]) for i, n in enumerate(lengths)])).collect()
+    for source in sources:
+        own = [r for r in mixed if r.source == source]
+        taken, rate = sum(r.size * r.copies for r in own), own[0].target / own[0].source_size
+        assert len(own) == 50 and abs(taken - own[0].target) <= 125  # half of the longest document
+        assert {r.copies for r in own} <= {int(rate), int(rate) + 1}
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    mixed = mixing.mix_sources(table(spark, [(None, f"{i} " * 10, "en", "a") for i in range(200)]), epochs=0.5).collect()
+    assert abs(sum(r.copies for r in mixed) - 100) <= 1
+
+
 def test_texts_are_labelled_in_bounded_portions():
     texts = ["a" * 10, None, "b" * 600_000, "", "é" * 300_000, "c" * 199_990, "d" * 11]
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
