@@ -114,14 +114,14 @@ def validation_rows(rows: DataFrame, cutoff=CUTOFF, hours: int = VALIDATION_HOUR
                       & (F.col("timestamp_hour") < c) & F.col("yhat").isNotNull())
 
 
-def garch_correction(base: DataFrame, held_out: DataFrame, orders=((1, 1), (1, 2), (2, 1), (2, 2)), keys=KEYS):
-    """Fit GARCH orders to each series' validation residuals, keep the least AIC, and
+def garch_correction(base: DataFrame, held_out: DataFrame, orders=None, keys=KEYS):
+    """Fit GARCH orders (20 seeded ones up to 30 by default) to each series' validation residuals, keep the least AIC, and
     shift every forecast by that model's one-step mean; returns (rows, chosen fits).
 
     ``held_out`` are forecasts of the same model trained only on hours before the
     validation weeks, so the residuals are those of hours that it has not seen."""
     resid = validation_rows(held_out).select(*keys, "timestamp_hour", (F.col("y") - F.col("yhat")).alias("e"))
-    fits = L.garch_grid(resid, keys, orders)
+    fits = L.garch_grid(resid, keys, orders or L.garch_orders())
     best = fits.groupBy(*keys).agg(F.min_by(F.struct("p", "q", "mu", "next_variance", "aic"), F.struct("aic", "p", "q")).alias("b"))
     best = cut_lineage(best.select(*keys, "b.*"))
     j = base.join(best, keys, "left")
