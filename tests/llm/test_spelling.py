@@ -1,5 +1,7 @@
 """Spelling variants against brute force over all pairs of small vocabularies."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -32,6 +34,22 @@ def test_index_finds_all_words_with_the_edit_outside_the_exact_end():
     assert got == ends
 
 
+def test_search_memory_stays_small_when_many_words_share_an_end():
+    rng = np.random.default_rng(5)
+    words = sorted({"".join(rng.choice(list("abcdefgh"), 5)) + "tion" for _ in range(4000)})
+    index = VocabularyIndex(words)
+    tracemalloc.start()
+    who, found = index.one_edit_away(words, np.full(len(words), 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    wild = {}
+    for i, w in enumerate(words):
+        for at in range(5):
+            wild.setdefault(w[:at] + "?" + w[at + 1:], set()).add(i)
+    assert set(zip(who, found)) == {(i, j) for near in wild.values() for i in near for j in near if i != j}
+    assert peak < 60e6
+
+
 def edits(front, end, letters):
     """All texts one edit away from front + end with the edit in or right behind front."""
     for i in range(len(front) + 1):

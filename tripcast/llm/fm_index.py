@@ -9,6 +9,14 @@ from __future__ import annotations
 
 import numpy as np
 
+PATTERNS_PER_SEARCH = 4_000
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(span number, value) of all whole numbers in the spans from ``starts``."""
+    number = np.repeat(np.arange(len(starts)), lengths)
+    return number, np.arange(len(number)) + (starts - np.cumsum(lengths) + lengths)[number]
+
 
 def rotation_order(text: np.ndarray) -> np.ndarray:
     """Starts of all rotations of text in sorted order, by prefix doubling."""
@@ -40,19 +48,34 @@ class VocabularyIndex:
         return np.searchsorted(self.pairs, at + low), np.searchsorted(self.pairs, at + high)
 
     def letters_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(range number, letter): the distinct letters in front of each range's suffixes."""
-        width = high - low
-        owner = np.repeat(np.arange(len(low)), width)
-        ranks = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + low[owner]
-        pairs = np.unique(owner << 21 | self.before[ranks])
-        return pairs >> 21, pairs & (1 << 21) - 1
+        """(range number, letter): the distinct letters in front of each range's suffixes.
+
+        Patterns with the same end share a range, which is read once for all of them.
+        """
+        ranges, which = np.unique(low * (self.size + 1) + high, return_inverse=True)
+        first, last = np.divmod(ranges, self.size + 1)
+        number, ranks = spans(first, last - first)
+        pairs = np.unique(number << 21 | self.before[ranks])
+        place = np.searchsorted(pairs >> 21, np.arange(len(ranges) + 1))
+        owner, at = spans(place[which], np.diff(place)[which])
+        return owner, pairs[at] & (1 << 21) - 1
 
     def one_edit_away(self, patterns: list[str], exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(pattern number, word number) of words that differ by one letter from a pattern.
 
         The last ``exact`` letters of a pattern must match; the letter inserted, deleted or
-        replaced is in front of them. A pair may come more than once.
+        replaced is in front of them. A pair may come more than once. Few patterns advance
+        at a time, since each may branch into every letter.
         """
+        who, word = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for start in range(0, len(patterns), PATTERNS_PER_SEARCH):
+            stop = start + PATTERNS_PER_SEARCH
+            found = self._one_edit_away(patterns[start:stop], exact[start:stop])
+            who.append(found[0] + start)
+            word.append(found[1])
+        return np.concatenate(who), np.concatenate(word)
+
+    def _one_edit_away(self, patterns: list[str], exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         length = np.array([len(p) for p in patterns])
         letters = np.frombuffer("".join(patterns).encode("utf-32-le"), np.uint32).astype(np.int64)
         first = np.cumsum(length) - length
