@@ -292,11 +292,7 @@ FROM f WHERE timestamp_hour >= TIMESTAMP '2024-08-01' AND yhat IS NOT NULL GROUP
 
 CUBE_CELLS_SQL = "SELECT year, month, feed, timestamp_hour, PULocationID, DOLocationID, ride_type, num_txns, total_amount FROM od"
 
-COMPACT_NEWEST_YEAR_SQL = """
-SELECT txn_date, txn_hour, timestamp_hour, PULocationID, PUBorough, DOLocationID, DOBorough, ride_type, num_txns,
-       total_amount, feed, month
-FROM od WHERE year = (SELECT MAX(year) FROM od)
-"""
+COMPACT_NEWEST_YEAR_SQL = "SELECT * FROM od WHERE year = (SELECT MAX(year) FROM od)"
 
 _QUERIES = {
     "normalize_trip_feeds": NORMALIZE_TRIP_FEEDS_SQL,
@@ -327,7 +323,7 @@ _QUERIES = {
     "trip_file_validation": TRIP_FILE_VALIDATION_SQL,
     "zone_hour_grid": ZONE_HOUR_GRID_SQL,
     "zone_baseline_leaderboard": ZONE_BASELINE_LEADERBOARD_SQL,
-    "od_cube_month_replace": CUBE_CELLS_SQL,
+    "od_cube_month_replace": OD_CUBE_SQL,
     "od_cube_restart_backfill": CUBE_CELLS_SQL,
     "compact_year": COMPACT_NEWEST_YEAR_SQL,
 }
