@@ -1,12 +1,14 @@
 """The hourly OD cube: cell counts, mean fares, boroughs, month-of-file rule, hour buckets."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tripcast.functions.time import hour_bucket
-from tripcast.operators.cube import od_cube
+from tripcast.operators.cube import CELL_KEYS, od_cube
 from tripcast.schemas import TRIPS_SCHEMA, ZONES_SCHEMA
+from tripcast.sources.storage import CUBE_SCHEMA, read_cube, write_cube
 
 
 def _zones(spark):
@@ -64,3 +66,18 @@ def test_counts_conserved_from_trips_to_cube(spark, data_dir):
     kept = in_period_trips(trips).count()
     total = od_cube(trips, read_zones(spark, root)).agg(F.sum("num_txns")).first()[0]
     assert kept == total
+
+
+def test_only_cell_keys_are_dealt(spark):
+    trips = spark.createDataFrame([_trip(dt.datetime(2024, 8, 5, 9, 10), 1, 2, 10.0)], TRIPS_SCHEMA)
+    plan = od_cube(trips, _zones(spark))._jdf.queryExecution().sparkPlan().toString()
+    grouped = re.search(r"HashAggregate\(keys=\[([^\]]*)\]", plan).group(1)
+    assert sorted(k.split("#")[0].strip() for k in grouped.split(",")) == sorted(CELL_KEYS)
+
+
+def test_stored_cube_has_its_derived_columns(spark, scratch):
+    hour = dt.datetime(2024, 3, 31, 23)
+    cells = [(hour.date(), 23, hour, 1, "Bronx", None, None, "Uber", 4, fare and fare / 2, fare, 2 if fare else 0, 2024, 3, "fhvhv")
+             for fare in (5.0, None)]
+    write_cube(spark.createDataFrame(cells, CUBE_SCHEMA), scratch)
+    assert sorted(map(tuple, read_cube(spark, scratch).collect()), key=repr) == sorted(cells, key=repr)

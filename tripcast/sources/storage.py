@@ -10,7 +10,7 @@ sorted by time within each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,15 @@ CUBE_SCHEMA = T.StructType([
 CUBE_PARTITIONS = ["year", "month", "feed"]
 
 
+def cube_derived() -> dict[str, Column]:
+    """The cube's columns that follow from its others."""
+    return {
+        "txn_date": F.to_date("timestamp_hour"),
+        "txn_hour": F.hour("timestamp_hour"),
+        "total_amount": F.when(F.col("fare_count") > 0, F.col("fare_sum") / F.col("fare_count").cast("double")),
+    }
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -42,11 +51,19 @@ def write_partitioned(
     compression: str = "zstd",
     mode: str = "overwrite",
     max_records_per_file: int = 0,
+    derived: dict[str, Column] | None = None,
 ) -> None:
-    """Write df as Parquet partitioned by partition_cols, replacing only those partitions."""
-    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    """Write df as Parquet partitioned by partition_cols, replacing only those partitions.
+
+    Columns named in ``derived`` are computed from the others after rows have been moved
+    and sorted, so they take no part in the shuffle.
+    """
+    out = df.drop(*derived) if derived else df
+    out = out.hint("rebalance", *partition_cols) if partition_cols else out
     if order_col:
         out = out.sortWithinPartitions(*partition_cols, order_col)
+    if derived:
+        out = out.withColumns(derived).select(*df.columns)
     w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", compression)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
@@ -55,7 +72,7 @@ def write_partitioned(
 
 def write_cube(cube: DataFrame, path: str, compression: str = "zstd") -> None:
     """Store the OD cube partitioned by year, month and feed."""
-    write_partitioned(cube, path, CUBE_PARTITIONS, "timestamp_hour", compression)
+    write_partitioned(cube, path, CUBE_PARTITIONS, "timestamp_hour", compression, derived=cube_derived())
 
 
 def read_cube(spark: SparkSession, path: str) -> DataFrame:
