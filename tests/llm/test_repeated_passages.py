@@ -63,6 +63,26 @@ def test_equals_plain_removal(spark, monkeypatch, block_bytes, sorted_bytes):
     assert sorted(got, key=str) == plain_removal(rows, 64)
 
 
+@pytest.mark.parametrize("common_bytes", [2_000, 10])
+def test_common_text_in_many_surroundings_is_sorted_in_small_parts(spark, monkeypatch, common_bytes):
+    def sort(text, wanted, length):
+        assert len(text) <= 3_000
+        return seen_before(text, wanted, length)
+
+    monkeypatch.setattr(R, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(R, "SORTED_BYTES", 1_000)
+    monkeypatch.setattr(R, "COMMON_BYTES", common_bytes, raising=False)
+    monkeypatch.setattr(R, "seen_before", sort)
+    # made up for the test: one sentence between random letters, some of them shared, and a long run of one letter
+    rng = np.random.default_rng(5)
+    sides = ["".join(rng.choice(list("abcdefgh"), 60)) for _ in range(150)]
+    rows = [(i, sides[i] + "This sentence stands in every document of the table." + sides[i * 7 % 90]) for i in range(150)]
+    rows += [(200 + i, r[1]) for i, r in enumerate(rows[:20])] + [(300, "z" * 5_000), (301, "z" * 700), (None, rows[7][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in R.remove_repeated_passages(docs, 64).collect()]
+    assert sorted(got, key=str) == plain_removal(rows, 64)
+
+
 def test_equal_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "abcdefgh" * 20), (1, "abcdefgh" * 20)], "doc_id long, text string")
     assert [r.n_removed for r in R.remove_repeated_passages(docs.limit(1)).collect()] == [152]

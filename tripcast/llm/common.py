@@ -49,15 +49,17 @@ def with_fields(df: DataFrame, *fields: tuple[str, str]) -> StructType:
     return StructType([*df.schema.fields, *added.fields])
 
 
-def stored_by_block(df: DataFrame, name: str) -> DataFrame:
+def stored_by_block(df: DataFrame, name: str, moved: bool = True) -> DataFrame:
     """Write df once, dealt by its column ``block``, and continue from the stored rows.
 
     Tables stored like this are joined on ``block`` where they lie, without moving rows.
+    Unless rows are ``moved`` before, each task writes a file for every part that it has rows of;
+    for a few large rows this saves a shuffle of the whole table.
     """
     spark = df.sparkSession
     path = job_dir(spark, name)
     table = f"{name}_{path.rstrip('/').rsplit('/', 1)[-1]}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(parts, "block").write.bucketBy(parts, "block").sortBy("block")
+    ((df.repartition(parts, "block") if moved else df).write.bucketBy(parts, "block").sortBy("block")
      .option("path", path).saveAsTable(table))
     return spark.table(table)

@@ -7,12 +7,16 @@
    are dealt by name; stretches equal in all bytes travel once per block.
 3. Where stretches of one name meet, their suffixes are sorted, and neighbours whose
    common prefix is long enough show which passages an earlier document already holds.
+   A short text that stands in very many documents, each time in other surroundings, gives
+   one name more stretches than a task can hold. Passages of such names are dealt one by
+   one, by a digest of all their bytes.
 4. The findings go back to the blocks, which are cut in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,8 @@ from tripcast.llm.suffix_sorting import seen_before
 
 GRAM = 24
 BLOCK_BYTES = 4 << 20
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 1 << 20
+COMMON_BYTES = 4 << 20
 HASHED_AT_ONCE = 1 << 18
 STRETCH = "name long, doc_id long, block long, at long, passages int, bytes binary"
 
@@ -55,7 +60,7 @@ def in_blocks(documents: DataFrame) -> DataFrame:
             yield block(rows)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return stored_by_block(texts.mapInArrow(pack, "block long, ids array<long>, ends array<long>, text binary"), "text_blocks")
+    return stored_by_block(texts.mapInArrow(pack, "block long, ids array<long>, ends array<long>, text binary"), "text_blocks", moved=False)
 
 
 def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,41 +100,79 @@ def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
     return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
 
 
+def first_of_kind(pieces: pa.Array) -> np.ndarray:
+    """For every piece: whether no equal one stands before it."""
+    kind = pieces.dictionary_encode().indices.to_numpy()
+    first = np.zeros(len(kind), bool)
+    first[np.unique(kind, return_index=True)[1]] = True
+    return first
+
+
+def bytes_of(text: bytes, at: np.ndarray, passages: np.ndarray, length: int) -> pa.Array:
+    """The bytes of each run of passages."""
+    return pa.array([text[a:b] for a, b in zip(at.tolist(), (at + passages + length - 1).tolist())], pa.binary())
+
+
 def repeated_names(blocks: DataFrame, length: int) -> DataFrame:
-    """(block, names): the names in each block that some passage elsewhere carries too."""
+    """(block, names, common): the names in each block that some passage elsewhere carries too.
+
+    ``common`` has those whose distinct stretches are too many bytes for one task.
+    """
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, ends, text in zip(batch.column("block").to_pylist(), batch.column("ends"), batch.column("text")):
-                name, _, _, twice = stretches(text.as_py(), ends.values.to_numpy(), length)
+                text = text.as_py()
+                name, at, passages, twice = stretches(text, ends.values.to_numpy(), length)
                 own, place, times = np.unique(name, return_inverse=True, return_counts=True)
                 times += np.bincount(place, twice, len(own)).astype(int)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), number)), pa.array(times > 1)], names=["name", "block", "twice"])
+                sizes = (passages + length - 1) * first_of_kind(bytes_of(text, at, passages, length))
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), number)), pa.array(times > 1), pa.array(np.bincount(place, sizes, len(own)).astype(int))],
+                                                 names=["name", "block", "twice", "size"])
 
-    rows = blocks.select("block", "ends", "text").mapInArrow(names, "name long, block long, twice boolean")
-    elsewhere = F.count(F.lit(1)).over(Window.partitionBy("name")) > 1
-    return (rows.withColumn("elsewhere", elsewhere).where("elsewhere or twice")
-            .groupBy("block").agg(F.collect_list("name").alias("names")))
+    rows = blocks.select("block", "ends", "text").mapInArrow(names, "name long, block long, twice boolean, size long")
+    alike = Window.partitionBy("name")
+    return (rows.withColumns({"elsewhere": F.count(F.lit(1)).over(alike) > 1, "common": F.sum("size").over(alike) > COMMON_BYTES})
+            .where("elsewhere or twice")
+            .groupBy("block").agg(F.collect_list("name").alias("names"), F.collect_list(F.when(F.col("common"), F.col("name"))).alias("common")))
 
 
 def repeated_stretches(blocks: DataFrame, length: int) -> DataFrame:
-    """The stretches with repeated names: their bytes, or null for one that its block holds earlier."""
+    """The stretches with repeated names: their bytes, or null for one that its block holds earlier.
+
+    Passages of common names have rows of their own, with half of a digest as name and the
+    other half as bytes.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, ids, ends, text, names in zip(batch.column("block").to_pylist(), *(batch.column(c) for c in ("ids", "ends", "text", "names"))):
+            for number, ids, ends, text, names, common in zip(batch.column("block").to_pylist(), *(batch.column(c) for c in ("ids", "ends", "text", "names", "common"))):
                 text, ends = text.as_py(), ends.values.to_numpy()
+
+                def rows(name: np.ndarray, at: np.ndarray, passages: np.ndarray, pieces: pa.Array) -> pa.RecordBatch:
+                    owner = ids.values.take(pa.array(np.searchsorted(ends, at, side="right")))
+                    return pa.RecordBatch.from_arrays([pa.array(name), owner, pa.array(np.full(len(at), number)), pa.array(at), pa.array(passages, pa.int32()), pieces],
+                                                      names=["name", "doc_id", "block", "at", "passages", "bytes"])
+
                 name, at, passages, _ = stretches(text, ends, length)
-                again = np.isin(name, names.values.to_numpy())
-                name, at, passages = name[again], at[again], passages[again]
-                pieces = pa.array([text[a:b] for a, b in zip(at.tolist(), (at + passages + length - 1).tolist())], pa.binary())
-                kind = pieces.dictionary_encode().indices.to_numpy()
-                first = np.zeros(len(kind), bool)
-                first[np.unique(kind, return_index=True)[1]] = True
-                owner = ids.values.take(pa.array(np.searchsorted(ends, at, side="right")))
-                yield pa.RecordBatch.from_arrays([pa.array(name), owner, pa.array(np.full(len(at), number)), pa.array(at), pa.array(passages, pa.int32()),
-                                                  pc.if_else(pa.array(first), pieces, pa.scalar(None, pa.binary()))],
-                                                 names=["name", "doc_id", "block", "at", "passages", "bytes"])
+                single = np.isin(name, common.values.to_numpy())
+                again = np.isin(name, names.values.to_numpy()) & ~single
+                pieces = bytes_of(text, at[again], passages[again], length)
+                yield rows(name[again], at[again], passages[again], pc.if_else(pa.array(first_of_kind(pieces)), pieces, pa.scalar(None, pa.binary())))
+                if not single.any():
+                    continue
+                at, passages = at[single], passages[single]
+                places = np.arange(passages.sum()) + np.repeat(at - np.cumsum(passages) + passages, passages)
+                seen = np.zeros(len(text), bool)
+                for part in range(0, len(places), HASHED_AT_ONCE):
+                    here = places[part:part + HASHED_AT_ONCE]
+                    digests = [blake2b(text[i:i + length], digest_size=16).digest() for i in here.tolist()]
+                    first = first_of_kind(pa.array(digests, pa.binary()))
+                    seen[here[~first]] = True
+                    name = np.frombuffer(b"".join(digests), "<i8")[::2]
+                    yield rows(name[first], here[first], np.ones(first.sum(), int), pa.array([d[8:] for d, f in zip(digests, first.tolist()) if f], pa.binary()))
+                edge = np.flatnonzero(np.diff(seen, prepend=False, append=False))
+                yield rows(edge[::2], edge[::2], edge[1::2] - edge[::2], pa.nulls(len(edge) // 2, pa.binary()))
 
     return (blocks.select("block", "ids", "ends", "text").join(repeated_names(blocks, length), "block")
             .mapInArrow(cut, STRETCH))
@@ -138,8 +181,8 @@ def repeated_stretches(blocks: DataFrame, length: int) -> DataFrame:
 def shown_before(rows: DataFrame, length: int) -> DataFrame:
     """(block, at, passages): the runs of passages that start earlier too, from rows of repeated_stretches.
 
-    A name with more bytes than are sorted at once is taken in portions, in document order;
-    each is sorted with the distinct stretches of those before.
+    Distinct stretches are sorted together until a name ends with SORTED_BYTES of them or
+    more. No name has more than COMMON_BYTES, so a task never holds more than both.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +196,8 @@ def shown_before(rows: DataFrame, length: int) -> DataFrame:
             return rows
 
         def sort() -> None:
+            if not held:
+                return
             text = b"".join(held)
             sizes = np.array([len(p) for p in held])
             begins = np.cumsum(sizes) - sizes
@@ -165,26 +210,27 @@ def shown_before(rows: DataFrame, length: int) -> DataFrame:
             piece = np.searchsorted(begins, edge[::2], side="right") - 1
             for p, inside, passages in zip(piece.tolist(), (edge[::2] - begins[piece]).tolist(), (edge[1::2] - edge[::2]).tolist()):
                 found.append((places[p][0], places[p][1] + inside, passages))
+            held.clear()
 
-        current, size = None, 0
+        current, size, digests = None, 0, set()
         for batch in batches:
             for name, block, at, passages, piece in zip(*(batch.column(c).to_pylist() for c in ("name", "block", "at", "passages", "bytes"))):
-                if size >= SORTED_BYTES:
-                    sort()
-                    size = 0
-                    yield out()
-                    if name != current:
-                        held = {}
-                current = name
-                if piece is None or piece in held:
+                if name != current:
+                    current, digests = name, set()
+                    if size >= SORTED_BYTES:
+                        sort()
+                        size = 0
+                        yield out()
+                if piece is None or piece in held or piece in digests:
                     found.append((block, at, passages))
+                elif len(piece) < length:
+                    digests.add(piece)
                 else:
                     held[piece] = (block, at)
                     size += len(piece)
             yield out()
-        if held:
-            sort()
-            yield out()
+        sort()
+        yield out()
 
     return (rows.repartition("name").sortWithinPartitions("name", "doc_id", "block", "at")
             .mapInArrow(compare, "block long, at long, passages int"))
