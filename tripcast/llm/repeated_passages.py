@@ -29,7 +29,7 @@ from tripcast.llm.common import read_documents, stored_by_block
 from tripcast.llm.suffix_sorting import seen_before
 
 GRAM = 24
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 SORTED_BYTES = 1 << 20
 COMMON_BYTES = 4 << 20
 HASHED_AT_ONCE = 1 << 18
